@@ -60,7 +60,7 @@ def cast_integer_long(text: Column, xsd: str) -> Column:
 
 def cast_unsigned(text: Column) -> Column:
     v = F.when(text.rlike(UNSIGNED_FORM), text.try_cast("decimal(38,0)"))
-    return F.when(v <= F.lit(UNSIGNED_MAX).cast("decimal(38,0)"), v.cast("decimal(20,0)"))
+    return F.when(v <= F.lit(str(UNSIGNED_MAX)).cast("decimal(38,0)"), v.cast("decimal(20,0)"))
 
 
 def cast_floating(text: Column, xsd: str = "float") -> Column:

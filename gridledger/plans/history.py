@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..operators.dedup import first_per_key, latest_per_key
 from ..session import read_source
 from ..sources.members import archives_by_date
-from .warehouse import Warehouse, good, warehouse_for
+from .warehouse import Warehouse, flagged_rows, good, key_field_column, warehouse_for
 
 
 def firsts_per_export(wh: Warehouse, table: str) -> DataFrame:
@@ -103,28 +103,29 @@ def unit_version_history(spark: SparkSession, data_dir: str, table: str = "Einhe
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys occurring more than once within one export: occurrences, distinct
-    versions and the member of the first occurrence in load order."""
+    """Keys occurring more than once within one export (good rows of keyed tables):
+    occurrences, distinct versions (distinct field contents) and the member of the
+    first occurrence in load order.  One aggregation over all tables at once, on
+    the staged rows, with map-side partial aggregation per (export, table, key)."""
     wh = warehouse_for(spark, data_dir)
-    frames = []
-    for spec in wh.registry.keyed():
-        key = spec.primary_key
-        rows = good(wh, spec.element).withColumn("_h", _row_hash(spec))
-        agg = rows.groupBy("archive", key).agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("_h").alias("distinct_versions"),
-            F.min_by("member", F.struct("member_ord", "row")).alias("first_member"),
-        )
-        frames.append(
-            agg.where(F.col("occurrences") > 1).select(
-                "archive", F.lit(spec.element).alias("table"), F.col(key).alias("key"),
-                "occurrences", "distinct_versions", "first_member",
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    raw = wh.raw().where(F.col("row").isNotNull() & F.col("member_ok"))
+    rows = raw.join(flagged_rows(wh), ["table", "archive", "member", "row"], "left_anti")
+    key_field = key_field_column(wh.registry)
+    keyed = rows.where(key_field.isNotNull()).select(
+        "archive",
+        "table",
+        F.col("fields")[key_field].alias("key"),
+        F.xxhash64(F.array_sort(F.map_entries("fields"))).alias("_h"),
+        "member",
+        "member_ord",
+        "row",
+    )
+    agg = keyed.groupBy("archive", "table", "key").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count_distinct("_h").alias("distinct_versions"),
+        F.min_by("member", F.struct("member_ord", "row")).alias("first_member"),
+    )
+    return agg.where(F.col("occurrences") > 1)
 
 
 def current_grid_operator(spark: SparkSession, data_dir: str) -> DataFrame:

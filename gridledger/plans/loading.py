@@ -8,6 +8,8 @@ per job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.casts import (
@@ -23,7 +25,7 @@ from ..operators.validate import envelope_findings, field_findings, field_values
 from ..session import read_registry, read_source
 from ..sources import members as M
 from ..sources.census import ars_to_ags as ars_to_ags_expr, census_constraints, census_csv_scan as census_scan
-from .warehouse import Warehouse, good, typed, warehouse_for
+from .warehouse import DEFAULT_THREADS, Warehouse, good, typed, warehouse_for
 
 FINDING_OUT = ("archive", "member", "row", "kind", "field", "value")
 
@@ -93,25 +95,25 @@ def xml_scan(spark: SparkSession, data_dir: str, table: str = "EinheitSolar") ->
 
 
 def archive_scan(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
-    """One whole export read into typed frames for all tables; returned as a summary
-    (table, rows, good_rows) of the typed frames of the latest export, or of ``archive``."""
+    """One whole export (the latest, or ``archive``) read into typed frames for all
+    tables at once; returns per table the rows read and the good rows."""
     wh = warehouse_for(spark, data_dir)
     if archive is None:
         archive = M.archives_latest(_members(spark, data_dir))
     frames = typed_frames(wh, archive)
-    out = None
-    for name, df in frames.items():
-        agg = df.agg(
-            F.lit(name).alias("table"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~F.col("_bad")).alias("good_rows"),
-        )
-        out = agg if out is None else out.unionByName(agg)
-    return out.select(F.lit(archive).alias("archive"), "table", "rows", "good_rows")
+
+    def summary(item):
+        name, df = item
+        r = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("_bad")).alias("good")).first()
+        return (archive, name, r["n"], r["good"])
+
+    with ThreadPoolExecutor(DEFAULT_THREADS) as pool:
+        rows = list(pool.map(summary, frames.items()))
+    return spark.createDataFrame(rows, "archive string, table string, rows bigint, good_rows bigint")
 
 
 def typed_frames(wh: Warehouse, archive: str) -> dict[str, DataFrame]:
-    """Typed rows (with ``_bad``) of every table of one export."""
+    """Typed rows (spec columns, provenance and ``_bad``) of every table of one export."""
     return {
         s.element: typed(wh, s.element).where(F.col("archive") == archive) for s in wh.registry
     }

@@ -22,7 +22,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..operators.conform import table_rows, typed_rows
 from ..operators.dedup import insert_ignore
@@ -87,7 +87,12 @@ class Warehouse:
         """A stored table with its provenance columns (_archive, _export_date, _member, _row)."""
         spec = self.spec(element)
         schema = spec.schema()
-        for name, t in (("_archive", "string"), ("_export_date", "date"), ("_member", "string"), ("_row", "bigint")):
+        for name, t in (
+            ("_archive", T.StringType()),
+            ("_export_date", T.DateType()),
+            ("_member", T.StringType()),
+            ("_row", T.LongType()),
+        ):
             schema = schema.add(name, t)
         return self.spark.read.schema(schema).parquet(self.table_path(element))
 

@@ -79,3 +79,23 @@ def census_constraints(census_flat: DataFrame) -> DataFrame:
         F.count_if(F.col("no_name")).alias("null_names"),
         F.count_if(F.col("bad_count")).alias("bad_counts"),
     )
+
+
+# Reference SQL of the census jobs over the census flat table.
+CENSUS_CSV_SCAN_SQL = """
+select case when length(variable_attribute_code) = 12
+            then left(variable_attribute_code, 5) || right(variable_attribute_code, 3) end as AGS,
+       variable_attribute_label as Gemeinde,
+       value_text as AnzahlPersonen
+from census_flat
+"""
+
+CENSUS_LOAD_SQL = """
+with s as (""" + CENSUS_CSV_SCAN_SQL + """),
+c as (select AGS, Gemeinde, AnzahlPersonen, count(*) over (partition by AGS) as n from s where AGS is not null)
+select AGS, Gemeinde, cast(try_cast(AnzahlPersonen as hugeint) as bigint) as AnzahlPersonen
+from c
+where n = 1 and Gemeinde is not null
+  and regexp_full_match(AnzahlPersonen, '[0-9]+')
+  and try_cast(AnzahlPersonen as hugeint) <= 4294967295
+"""

@@ -144,3 +144,28 @@ def archives_by_date(members: DataFrame) -> list[str]:
 
 def archives_latest(members: DataFrame) -> str:
     return archives_by_date(members)[-1]
+
+
+# Reference SQL of the manifest jobs over the member and registry tables.
+ARCHIVE_MANIFEST_SQL = """
+select archive,
+       cast(dense_rank() over (order by export_date, archive) as int) as archive_ord,
+       member,
+       rank() over (partition by archive order by member_ord) as member_ord,
+       size
+from export_members
+"""
+
+REJECT_NON_XML_SQL = """
+select archive, member, size from export_members where not suffix(member, '.xml')
+"""
+
+ROUTE_MEMBERS_SQL = """
+select m.archive, m.member,
+       min_by(s.element, s.registry_ord) as "table",
+       cast(min(s.registry_ord) as int) as table_ord
+from export_members m
+left join (select distinct registry_ord, root, element from spec_fields) s
+  on starts_with(m.member, s.root)
+group by m.archive, m.member
+"""
