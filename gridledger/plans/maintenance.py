@@ -8,24 +8,29 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ..session import new_run_dir, read_registry, read_source
+from ..session import new_run_dir, path_exists, read_registry, read_source
 from ..sources.census import CENSUS_SCHEMA, CENSUS_TABLE
 from ..sources.members import archives_by_date, load_order as member_load_order
 from ..spec import Registry, spark_type_name
-from .warehouse import DEFAULT_THREADS, Warehouse, load_warehouse, stored_counts, warehouse_for
+from .warehouse import DEFAULT_THREADS, Warehouse, load_warehouse, shared_warehouse_root, stored_counts, warehouse_for
 
 
 # -- loads -----------------------------------------------------------------------
 
 def load_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every export into a new warehouse and report rows read, stored,
-    dropped as duplicates and quarantined per table."""
+    """Load every export into an empty warehouse and report rows read, stored,
+    dropped as duplicates and quarantined per table.
+
+    When the shared warehouse of these sources does not exist yet, the load builds
+    it, so later queries read its tables; otherwise a new folder is loaded."""
     registry = read_registry(spark, data_dir)
+    shared = shared_warehouse_root(spark, data_dir)
+    root = shared if not path_exists(spark, f"{shared}/tables") else new_run_dir(spark, "load")
     wh = load_warehouse(
         spark,
         read_source(spark, data_dir, "export_members"),
         registry,
-        new_run_dir(spark, "load"),
+        root,
         census_flat=read_source(spark, data_dir, "census_flat"),
     )
     return wh.report()

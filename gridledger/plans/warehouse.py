@@ -313,6 +313,11 @@ def load_warehouse(
     return wh
 
 
+def shared_warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the warehouse shared by all queries over the sources in ``data_dir``."""
+    return f"{work_root(spark)}/gridledger/warehouse-{input_fingerprint(spark, data_dir)}"
+
+
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse loaded from the source tables in ``data_dir``, loading it on first use.
 
@@ -320,7 +325,7 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     every query over the same sources reads the same stored tables, and a change
     of the sources starts a new load."""
     registry = read_registry(spark, data_dir)
-    root = f"{work_root(spark)}/gridledger/warehouse-{input_fingerprint(spark, data_dir)}"
+    root = shared_warehouse_root(spark, data_dir)
     wh = Warehouse(spark, root, registry)
     if wh.is_complete():
         return wh
