@@ -26,69 +26,80 @@ INTEGER_RANGES = {
 UNSIGNED_MAX = 18446744073709551615
 
 
-def cast_boolean(text: Column, mode: str = "xsd") -> Column:
-    """'1'/'true' -> true, '0'/'false' -> false, anything else NULL.
+def sql_str(s: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    ``mode="presence"`` treats every non-empty value as true, the behaviour of a
-    plain truthiness test on the text."""
+
+def boolean_sql(t: str, mode: str = "xsd") -> str:
+    """'1'/'true' -> true, '0'/'false' -> false, anything else NULL.  ``mode="presence"``
+    treats every non-empty value as true, the behaviour of a truthiness test."""
     if mode == "presence":
-        return F.when(text.isNotNull(), F.lit(True))
-    return F.when(text.isin("1", "true"), F.lit(True)).when(text.isin("0", "false"), F.lit(False))
+        return f"CASE WHEN {t} IS NOT NULL THEN true END"
+    return f"CASE WHEN {t} IN ('1', 'true') THEN true WHEN {t} IN ('0', 'false') THEN false END"
 
 
-def cast_date(text: Column) -> Column:
+def date_sql(t: str) -> str:
     """ISO date 'YYYY-MM-DD' only; impossible calendar dates give NULL."""
-    return F.when(text.rlike(DATE_FORM), text.try_cast("date"))
+    return f"CASE WHEN {t} RLIKE {sql_str(DATE_FORM)} THEN try_cast({t} AS DATE) END"
 
 
-def cast_datetime(text: Column) -> Column:
+def datetime_sql(t: str) -> str:
     """ISO timestamp without zone; fraction digits beyond six are cut, not rounded."""
-    cut = F.regexp_replace(
-        text,
-        r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?[0-9]*$",
-        "$1 $2$3",
+    cut = (
+        f"regexp_replace({t}, {sql_str(r'^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?[0-9]*$')}, "
+        f"'$1 $2$3')"
     )
-    return F.when(text.rlike(DATETIME_FORM), cut.try_cast("timestamp_ntz"))
+    return f"CASE WHEN {t} RLIKE {sql_str(DATETIME_FORM)} THEN try_cast({cut} AS TIMESTAMP_NTZ) END"
 
 
-def cast_integer_long(text: Column, xsd: str) -> Column:
-    """Integer text to a bigint inside the range of ``xsd`` (byte, short or int)."""
+def integer_long_sql(t: str, xsd: str) -> str:
+    """Integer text as bigint inside the range of ``xsd`` (byte, short or int)."""
     lo, hi = INTEGER_RANGES[xsd]
-    v = F.when(text.rlike(INTEGER_FORM), text.try_cast("bigint"))
-    return F.when(v.between(lo, hi), v)
+    v = f"try_cast({t} AS BIGINT)"
+    return f"CASE WHEN {t} RLIKE {sql_str(INTEGER_FORM)} AND {v} BETWEEN {lo} AND {hi} THEN {v} END"
 
 
-def cast_unsigned(text: Column) -> Column:
-    v = F.when(text.rlike(UNSIGNED_FORM), text.try_cast("decimal(38,0)"))
-    return F.when(v <= F.lit(str(UNSIGNED_MAX)).cast("decimal(38,0)"), v.cast("decimal(20,0)"))
+def unsigned_sql(t: str) -> str:
+    v = f"try_cast({t} AS DECIMAL(38,0))"
+    return f"CASE WHEN {t} RLIKE {sql_str(UNSIGNED_FORM)} AND {v} <= {UNSIGNED_MAX}BD THEN CAST({v} AS DECIMAL(20,0)) END"
 
 
-def cast_floating(text: Column, xsd: str = "float") -> Column:
-    v = F.when(text.rlike(FLOAT_FORM), text.try_cast("double"))
-    if xsd == "float":
-        return v.cast("float")
-    return v
+def floating_sql(t: str, xsd: str = "float") -> str:
+    v = f"CASE WHEN {t} RLIKE {sql_str(FLOAT_FORM)} THEN try_cast({t} AS DOUBLE) END"
+    return f"CAST({v} AS FLOAT)" if xsd == "float" else v
 
 
-def convert(text: Column, xsd: str, boolean_mode: str = "xsd") -> Column:
-    """Typed value of field text for an XSD type; NULL when the text does not convert."""
+def convert_sql(t: str, xsd: str, boolean_mode: str = "xsd") -> str:
+    """SQL expression converting the text expression ``t`` to the type of ``xsd``;
+    NULL when the text does not convert.  Plans built from SQL text need one JVM
+    call per projection, which keeps wide tables cheap to plan."""
     if xsd == "string":
-        return text
+        return t
     if xsd == "boolean":
-        return cast_boolean(text, boolean_mode)
+        return boolean_sql(t, boolean_mode)
     if xsd == "date":
-        return cast_date(text)
+        return date_sql(t)
     if xsd == "dateTime":
-        return cast_datetime(text)
+        return datetime_sql(t)
     if xsd in INTEGER_RANGES:
-        return cast_integer_long(text, xsd).cast(XSD_TO_SPARK[xsd])
+        return f"CAST({integer_long_sql(t, xsd)} AS {XSD_TO_SPARK[xsd].simpleString().upper()})"
     if xsd == "nonNegativeInteger":
-        return cast_unsigned(text)
+        return unsigned_sql(t)
     if xsd in ("float", "double", "decimal"):
-        return cast_floating(text, "float" if xsd == "float" else "double")
+        return floating_sql(t, "float" if xsd == "float" else "double")
     raise ValueError(f"unknown XSD type {xsd!r}")
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def convert(column: str, xsd: str, boolean_mode: str = "xsd") -> Column:
+    """Typed value of the text column named ``column``."""
+    return F.expr(convert_sql(quoted(column), xsd, boolean_mode))
+
+
 def fails(text: Column, typed: Column) -> Column:
     """True where a value was given but did not convert."""
     return text.isNotNull() & typed.isNull()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.casts import convert, fails
+from ..functions.casts import convert_sql, quoted, sql_str
 from ..spec import TableSpec
 
 PROVENANCE = ("archive", "export_date", "member", "member_ord", "row")
@@ -38,36 +38,38 @@ def typed_rows(rows: DataFrame, spec: TableSpec, boolean_mode: str = "xsd", with
     ``with_errors`` also ``_cast_errors`` (names of fields whose text did not convert).
 
     Texts are pulled from the field map once and each value is converted once; the
-    failure checks then compare the already computed columns."""
-    text_names = [f"_t{i}" for i in range(len(spec.fields))]
-    key = F.col("fields")[spec.primary_key] if spec.primary_key else F.lit(None).cast("string")
-    texts = rows.select(
+    failure checks then compare the already computed columns.  Projections are
+    given as SQL text, so even a table of 70+ columns is planned with a handful of
+    JVM calls."""
+    n = len(spec.fields)
+    key = f"fields[{sql_str(spec.primary_key)}]" if spec.primary_key else "CAST(NULL AS STRING)"
+    texts = rows.selectExpr(
         *PROVENANCE,
         "member_ok",
-        F.size("problems").alias("_n_problems"),
-        key.alias("_key"),
-        *[F.col("fields")[f.name].alias(t) for f, t in zip(spec.fields, text_names)],
+        "size(problems) AS _n_problems",
+        f"{key} AS _key",
+        *[f"fields[{sql_str(f.name)}] AS _t{i}" for i, f in enumerate(spec.fields)],
     )
-    typed = texts.select(
+    checks = [(f"_t{i}", quoted(f.name), f.name) for i, f in enumerate(spec.fields) if f.xsd != "string"]
+    typed = texts.selectExpr(
         *PROVENANCE,
         "member_ok",
         "_n_problems",
         "_key",
-        *[F.col(t) for t, f in zip(text_names, spec.fields) if f.xsd != "string"],
-        *[convert(F.col(t), f.xsd, boolean_mode).alias(f.name) for t, f in zip(text_names, spec.fields)],
+        *[t for t, _, _ in checks],
+        *[f"{convert_sql(f'_t{i}', f.xsd, boolean_mode)} AS {quoted(f.name)}" for i, f in enumerate(spec.fields)],
     )
-    checks = [(t, f.name) for t, f in zip(text_names, spec.fields) if f.xsd != "string"]
-    bad = (~F.col("member_ok")) | (F.col("_n_problems") > 0)
-    for t, name in checks:
-        bad = bad | fails(F.col(t), F.col(f"`{name}`"))
+    bad = ["NOT member_ok", "_n_problems > 0"] + [f"({t} IS NOT NULL AND {c} IS NULL)" for t, c, _ in checks]
     if spec.primary_key:
-        bad = bad | F.col("_key").isNull()
+        bad.append("_key IS NULL")
     extra = []
     if with_errors:
-        failed = [F.when(fails(F.col(t), F.col(f"`{name}`")), F.lit(name)) for t, name in checks]
-        errors = F.filter(F.array(*failed), lambda x: x.isNotNull()) if failed else F.array().cast("array<string>")
-        extra.append(errors.alias("_cast_errors"))
-    return typed.select(*PROVENANCE, *[F.col(f"`{f.name}`") for f in spec.fields], "_key", bad.alias("_bad"), *extra)
+        failed = ", ".join(f"CASE WHEN {t} IS NOT NULL AND {c} IS NULL THEN {sql_str(name)} END" for t, c, name in checks)
+        extra.append(f"filter(array({failed}), x -> x IS NOT NULL) AS _cast_errors" if checks else "CAST(array() AS ARRAY<STRING>) AS _cast_errors")
+    assert n == len(spec.fields)
+    return typed.selectExpr(
+        *PROVENANCE, *[quoted(f.name) for f in spec.fields], "_key", f"({' OR '.join(bad)}) AS _bad", *extra
+    )
 
 
 def spec_columns(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -12,13 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.casts import (
-    cast_boolean as bool_expr,
-    cast_date,
-    cast_datetime,
-    cast_floating as float_expr,
-    cast_integer_long,
-)
+from ..functions.casts import boolean_sql, date_sql, datetime_sql, floating_sql, integer_long_sql
 from ..operators.conform import PROVENANCE, typed_rows, table_rows
 from ..operators.dedup import first_per_key, insert_ignore
 from ..operators.validate import envelope_findings, field_findings, field_values, typed_field_values
@@ -179,7 +173,7 @@ def _typed_values(wh: Warehouse, types: tuple[str, ...]) -> DataFrame:
 def cast_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     return _typed_values(wh, ("boolean",)).select(
-        "archive", "member", "row", "field", "text", bool_expr(F.col("text")).alias("value")
+        "archive", "member", "row", "field", "text", F.expr(boolean_sql("text")).alias("value")
     )
 
 
@@ -188,18 +182,16 @@ def cast_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     v = _typed_values(wh, ("date", "dateTime"))
     return v.select(
         "archive", "member", "row", "field", "text",
-        F.when(F.col("xsd") == "date", cast_date(F.col("text"))).alias("date_value"),
-        F.when(F.col("xsd") == "dateTime", cast_datetime(F.col("text"))).alias("ts_value"),
+        F.when(F.col("xsd") == "date", F.expr(date_sql("text"))).alias("date_value"),
+        F.when(F.col("xsd") == "dateTime", F.expr(datetime_sql("text"))).alias("ts_value"),
     )
 
 
 def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     v = _typed_values(wh, ("byte", "short", "int"))
-    value = (
-        F.when(F.col("xsd") == "byte", cast_integer_long(F.col("text"), "byte"))
-        .when(F.col("xsd") == "short", cast_integer_long(F.col("text"), "short"))
-        .when(F.col("xsd") == "int", cast_integer_long(F.col("text"), "int"))
+    value = F.expr(
+        "CASE " + " ".join(f"WHEN xsd = '{x}' THEN {integer_long_sql('text', x)}" for x in ("byte", "short", "int")) + " END"
     )
     return v.select("archive", "member", "row", "field", "text", value.alias("value"))
 
@@ -207,7 +199,7 @@ def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_floating(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     return _typed_values(wh, ("float",)).select(
-        "archive", "member", "row", "field", "text", float_expr(F.col("text"), "float").alias("value")
+        "archive", "member", "row", "field", "text", F.expr(floating_sql("text", "float")).alias("value")
     )
 
 

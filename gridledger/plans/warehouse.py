@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from ..functions.casts import quoted
 from ..operators.conform import table_rows, typed_rows
 from ..operators.dedup import insert_ignore
 from ..operators.validate import all_findings
@@ -200,12 +201,12 @@ def new_rows(wh: Warehouse, spec: TableSpec, boolean_mode: str = "xsd", fresh: b
     exports followed by one anti join equals appending export after export.
     ``fresh`` (no table stored yet) skips the anti join."""
     rows = wh.spark.read.parquet(wh.winners_path).where(F.col("table") == spec.element)
-    typed = typed_rows(rows, spec, boolean_mode).select(
-        *spec.field_names,
-        F.col("archive").alias("_archive"),
-        F.col("export_date").alias("_export_date"),
-        F.col("member").alias("_member"),
-        F.col("row").alias("_row"),
+    typed = typed_rows(rows, spec, boolean_mode).selectExpr(
+        *[quoted(f) for f in spec.field_names],
+        "archive AS _archive",
+        "export_date AS _export_date",
+        "member AS _member",
+        "row AS _row",
     )
     if not fresh:
         stored = wh.stored(spec.element)
