@@ -20,10 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings the register's wide tables need.  Typed rows stack projections of
+# hundreds of aliased conversions under filters over all of them; inferring
+# constraints through those aliases grows combinatorially and exhausts the
+# driver heap while optimizing.  Explicit filters are still pushed to the scan.
+WIDE_PLAN_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_CONF.items():
         if spark.conf.get(k, None) in (None, ""):
             spark.conf.set(k, v)
+    for k, v in WIDE_PLAN_CONF.items():
+        spark.conf.set(k, v)
 
 
 def table_path(data_dir: str, name: str) -> str:
