@@ -233,8 +233,11 @@ def solar_storage_colocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def eeg_capacity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solar units whose linked subsidy plant records a different installed capacity."""
     wh = warehouse_for(spark, data_dir)
-    units = wh.table("EinheitSolar").select("EinheitMastrNummer", "EegMaStRNummer", "Bruttoleistung")
-    plants = wh.table("AnlageEegSolar").select("EegMaStRNummer", "InstallierteLeistung")
+    # Most units carry no subsidy number; dropping NULL keys before the join keeps
+    # them from shuffling into a single partition.
+    linked = F.col("EegMaStRNummer").isNotNull()
+    units = wh.table("EinheitSolar").where(linked).select("EinheitMastrNummer", "EegMaStRNummer", "Bruttoleistung")
+    plants = wh.table("AnlageEegSolar").where(linked).select("EegMaStRNummer", "InstallierteLeistung")
     b, i = _dbl("Bruttoleistung"), _dbl("InstallierteLeistung")
     differs = (F.abs(b - i) > 0.001 * F.greatest(b, i, F.lit(1.0))) | (b.isNull() != i.isNull())
     return units.join(plants, "EegMaStRNummer").where(differs).select(

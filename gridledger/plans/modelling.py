@@ -48,7 +48,12 @@ def capacity_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float
     wh = warehouse_for(spark, data_dir)
     u = wh.units("EinheitMastrNummer", "Energietraeger", "Nettonennleistung", "Bruttoleistung", "Laengengrad", "Breitengrad")
     u = u.withColumn("_x", F.log1p(F.greatest(F.col("Nettonennleistung").cast("double"), F.lit(0.0)))).withColumn(
-        "cell", F.concat_ws(":", F.floor(F.col("Laengengrad") * 10), F.floor(F.col("Breitengrad") * 10))
+        "cell",
+        # No cell (and no neighbour score) without both coordinates.
+        F.when(
+            F.col("Laengengrad").isNotNull() & F.col("Breitengrad").isNotNull(),
+            F.concat_ws(":", F.floor(F.col("Laengengrad") * 10), F.floor(F.col("Breitengrad") * 10)),
+        ),
     )
 
     def robust(keys, name):
@@ -61,7 +66,7 @@ def capacity_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float
         return dev
 
     scored = u.join(robust(["table", "Energietraeger"], "type"), ["table", "Energietraeger"], "left").join(
-        robust(["cell"], "cell"), "cell", "left"
+        robust(["cell"], "cell").where(F.col("cell").isNotNull()), "cell", "left"
     )
 
     def z(name):
