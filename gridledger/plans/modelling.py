@@ -102,14 +102,25 @@ def normalized_name(c: F.Column) -> F.Column:
     return F.array_join(F.array_sort(F.array_distinct(words)), " ")
 
 
-def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market actors grouped by normalized company name: each actor with the group's
-    smallest register number and the group size, for groups of two or more.  Groups
-    are formed by one aggregation on the normalized name, never by comparing pairs."""
-    wh = warehouse_for(spark, data_dir)
-    actors = wh.table("Marktakteur").select("MastrNummer", "Firmenname").where(F.col("Firmenname").isNotNull())
-    named = actors.withColumn("name_key", normalized_name(F.col("Firmenname"))).where(F.col("name_key") != "")
+def match_names(actors: DataFrame) -> DataFrame:
+    """Rows of ``(MastrNummer, Firmenname)`` grouped by normalized name: each actor
+    with the group's smallest register number and the group size, for groups of
+    two or more.  Groups are formed by one aggregation on the normalized name,
+    never by comparing pairs, so a name shared by a third of all actors is still
+    one partially aggregated group."""
+    named = (
+        actors.where(F.col("Firmenname").isNotNull())
+        .withColumn("name_key", normalized_name(F.col("Firmenname")))
+        .where(F.col("name_key") != "")
+    )
     groups = named.groupBy("name_key").agg(
         F.min("MastrNummer").alias("match_group"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") > 1)
     return named.join(groups, "name_key").select("MastrNummer", "Firmenname", "name_key", "match_group", "group_size")
+
+
+def operator_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market actors that are probably the same company under differently written
+    names (see ``match_names``)."""
+    wh = warehouse_for(spark, data_dir)
+    return match_names(wh.table("Marktakteur").select("MastrNummer", "Firmenname"))
