@@ -119,3 +119,75 @@ def test_operator_portfolio(spark, sf, units):
     for o, (n, net, carriers) in brute.items():
         r = got[o]
         assert (r.units, r.carriers, r.Firmenname) == (n, len(carriers), names.get(o)) and close(r.net_kw, net)
+
+
+def test_decommissioning_by_year(spark, sf, units):
+    brute = defaultdict(lambda: [0, None])
+    for u in units:
+        d = u.get("DatumEndgueltigeStilllegung")
+        if d is not None:
+            g = brute[(d.year, u.get("Energietraeger"))]
+            g[0] += 1
+            g[1] = add(g[1], num(u.get("Nettonennleistung")))
+    got = {(r.year, r.Energietraeger): (r.units, r.net_kw) for r in A.decommissioning_by_year(spark, sf).collect()}
+    assert got.keys() == brute.keys()
+    assert all(got[k][0] == v[0] and close(got[k][1], v[1]) for k, v in brute.items())
+
+
+def test_coordinate_outliers(spark, sf, units):
+    brute = set()
+    for u in units:
+        lon, lat = num(u.get("Laengengrad")), num(u.get("Breitengrad"))
+        if lon is None or lat is None:
+            brute.add((u["table"], u["EinheitMastrNummer"], "missing"))
+        elif not (A.LON_MIN <= lon <= A.LON_MAX and A.LAT_MIN <= lat <= A.LAT_MAX):
+            brute.add((u["table"], u["EinheitMastrNummer"], "outside"))
+    got = {(r.table, r.EinheitMastrNummer, r.reason) for r in A.coordinate_outliers(spark, sf).collect()}
+    assert got == brute
+
+
+def test_per_capita_and_unmatched_keys(spark, sf, units):
+    wh = warehouse_for(spark, sf)
+    census = {r.AGS: r for r in wh.census().collect()}
+    per_key = defaultdict(lambda: [0, None])
+    for u in units:
+        k = u.get("Gemeindeschluessel")
+        if k is not None:
+            per_key[k][0] += 1
+            per_key[k][1] = add(per_key[k][1], num(u.get("Nettonennleistung")))
+    got = {r.AGS: r for r in A.capacity_per_capita(spark, sf).collect()}
+    assert got.keys() == per_key.keys() & census.keys()
+    for k, r in got.items():
+        n, kw = per_key[k]
+        people = census[k].AnzahlPersonen
+        assert (r.units, r.AnzahlPersonen, r.Gemeinde) == (n, people, census[k].Gemeinde) and close(r.net_kw, kw)
+        assert close(r.kw_per_person, None if not people or kw is None else kw / people)
+    unmatched = {r.Gemeindeschluessel: r.units for r in A.unmatched_municipality_keys(spark, sf).collect()}
+    assert unmatched == {k: v[0] for k, v in per_key.items() if k not in census}
+
+
+def test_decode_status_labels(spark, sf, units):
+    wh = warehouse_for(spark, sf)
+    labels = {r.Id: r.Wert for r in wh.table("Katalogwert").select("Id", "Wert").collect()}
+    counts = defaultdict(int)
+    for u in units:
+        counts[u.get("EinheitBetriebsstatus")] += 1
+    got = {r.code: (r.label, r.units) for r in A.decode_status_labels(spark, sf).collect()}
+    assert got == {c: (labels.get(c), n) for c, n in counts.items()}
+
+
+def test_capacity_quantiles_within_rank_error(spark, sf, units):
+    acc = 10000
+    per = defaultdict(list)
+    for u in units:
+        if u.get("Energietraeger") is not None and u.get("Nettonennleistung") is not None:
+            per[u["Energietraeger"]].append(num(u["Nettonennleistung"]))
+    got = {r.Energietraeger: r for r in A.approx_capacity_quantiles(spark, sf, accuracy=acc).collect()}
+    assert got.keys() == per.keys()
+    for c, xs in per.items():
+        xs.sort()
+        n = len(xs)
+        assert got[c].n == n
+        for p, v in ((0.25, got[c].p25), (0.5, got[c].p50), (0.75, got[c].p75), (0.99, got[c].p99)):
+            ranks = [i for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(i + 1 - p * n) for i in ranks) <= n / acc + 1
