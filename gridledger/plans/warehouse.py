@@ -2,13 +2,19 @@
 
 Layout of a warehouse folder (all Parquet):
 
-``raw/table=<T>``      parsed scan rows, staged once so no later step parses XML again
-``findings``           every check result (envelope, fields, casts, NULL keys)
-``winners``            good rows a load may store: first per key, all rows of the keyless table
-``tables/<T>``         the stored table: spec columns, one row per key, plus hidden
-                       provenance columns (_archive, _export_date, _member, _row)
-``tables/Zensus2022``  the checked census lookup
-``reports/*``          coverage findings, bad census rows, the per-table load report
+``tables/<T>``                 the stored table: spec columns, one row per key, plus hidden
+                               provenance columns (_archive, _export_date, _member, _row)
+``runs/<id>/raw/table=<T>``    parsed scan rows of one load, staged once so no later step
+                               parses XML again
+``runs/<id>/findings``         every check result (envelope, fields, casts, NULL keys)
+``runs/<id>/winners``          good rows the load may store: first per key, all rows of
+                               the keyless table
+``runs/<id>/census``           the checked census lookup
+``runs/<id>/reports/*``        coverage findings, bad census rows, the per-table load report
+``_complete``                  one row per finished load (run id, finish time)
+
+Every load writes into a new run folder and appends its completion row, so a later
+load never replaces what an earlier one wrote; readers open the latest finished run.
 
 Each keyed table keeps the first good row per key in load order (export date,
 member position, row position), and only keys not stored yet are appended
@@ -19,6 +25,7 @@ their jobs are submitted from a small thread pool and share the cluster.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -45,24 +52,36 @@ class Warehouse:
     root: str
     registry: Registry
 
+    # The load this handle reads; ``None`` opens the latest finished load.
+    run: str | None = None
+
     # -- paths --------------------------------------------------------------
+    @property
+    def run_dir(self) -> str:
+        if self.run is None:
+            done = self.spark.read.parquet(self.done_path)
+            self.run = done.orderBy(F.col("finished").desc(), F.col("run").desc()).first()["run"]
+        return f"{self.root}/runs/{self.run}"
+
     @property
     def raw_path(self) -> str:
-        return f"{self.root}/raw"
+        return f"{self.run_dir}/raw"
 
     @property
     def findings_path(self) -> str:
-        return f"{self.root}/findings"
+        return f"{self.run_dir}/findings"
 
     def table_path(self, element: str) -> str:
+        if element == CENSUS_TABLE:
+            return f"{self.run_dir}/census"
         return f"{self.root}/tables/{element}"
 
     def report_path(self, name: str) -> str:
-        return f"{self.root}/reports/{name}"
+        return f"{self.run_dir}/reports/{name}"
 
     @property
     def winners_path(self) -> str:
-        return f"{self.root}/winners"
+        return f"{self.run_dir}/winners"
 
     @property
     def done_path(self) -> str:
@@ -141,11 +160,11 @@ def create_tables(wh: Warehouse, threads: int = DEFAULT_THREADS) -> None:
 
 def stage_scan(wh: Warehouse, members: DataFrame) -> None:
     scan = scan_members(loadable_members(members, wh.registry, keep_content=True), wh.registry)
-    scan.write.mode("overwrite").partitionBy("table").parquet(wh.raw_path)
+    scan.write.partitionBy("table").parquet(wh.raw_path)
 
 
 def stage_findings(wh: Warehouse, boolean_mode: str = "xsd") -> None:
-    all_findings(wh.raw(), wh.registry, boolean_mode).write.mode("overwrite").parquet(wh.findings_path)
+    all_findings(wh.raw(), wh.registry, boolean_mode).write.parquet(wh.findings_path)
 
 
 def typed(wh: Warehouse, element: str, boolean_mode: str = "xsd") -> DataFrame:
@@ -191,7 +210,7 @@ def stage_winners(wh: Warehouse) -> None:
         .drop("_rn")
     )
     winners = keyed.unionByName(with_key.where(~F.col("_keyed")))
-    winners.write.mode("overwrite").partitionBy("table").parquet(wh.winners_path)
+    winners.write.partitionBy("table").parquet(wh.winners_path)
 
 
 def new_rows(wh: Warehouse, spec: TableSpec, boolean_mode: str = "xsd", fresh: bool = False) -> DataFrame:
@@ -274,7 +293,7 @@ def load_warehouse(
     a warehouse that already holds tables appends only keys not stored yet.
     """
     apply_recommended_conf(spark)
-    wh = Warehouse(spark, root, registry)
+    wh = Warehouse(spark, root, registry, run=uuid.uuid4().hex[:12])
     fresh = not path_exists(spark, wh.table_path(registry.tables[0].element))
     # Each table's append job creates the table, with or without rows.
     before = {e: 0 for e in registry.elements} if fresh else stored_counts(wh, registry.elements)
@@ -287,7 +306,7 @@ def load_warehouse(
             F.lit(None).cast("string").alias("table"),
         )
     )
-    coverage.write.mode("overwrite").parquet(wh.report_path("coverage"))
+    coverage.write.parquet(wh.report_path("coverage"))
 
     stage_scan(wh, members)
     stage_findings(wh, boolean_mode)
@@ -297,8 +316,8 @@ def load_warehouse(
         pending = [pool.submit(append_new_rows, wh, s, boolean_mode, fresh) for s in registry]
         if census_flat is not None:
             good_census, bad_census = census_load(census_flat)
-            pending.append(pool.submit(lambda: bad_census.write.mode("overwrite").parquet(wh.report_path("census_bad"))))
-            pending.append(pool.submit(lambda: good_census.write.mode("overwrite").parquet(wh.table_path(CENSUS_TABLE))))
+            pending.append(pool.submit(lambda: bad_census.write.parquet(wh.report_path("census_bad"))))
+            pending.append(pool.submit(lambda: good_census.write.parquet(wh.table_path(CENSUS_TABLE))))
         for f in pending:
             f.result()
         read = counts.result()
@@ -309,14 +328,17 @@ def load_warehouse(
         n, bad = read[s.element]
         added = after[s.element] - before[s.element]
         report.append((s.element, n, after[s.element], n - bad - added, bad))
-    spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(wh.report_path("load"))
-    spark.createDataFrame([(root,)], "root string").write.mode("overwrite").parquet(wh.done_path)
+    spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.parquet(wh.report_path("load"))
+    spark.createDataFrame([(wh.run,)], "run string").select(
+        "run", F.current_timestamp().alias("finished")
+    ).coalesce(1).write.mode("append").parquet(wh.done_path)
     return wh
 
 
 def shared_warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the warehouse shared by all queries over the sources in ``data_dir``."""
-    return f"{work_root(spark)}/gridledger/warehouse-{input_fingerprint(spark, data_dir)}"
+    # The layout version is part of the name, so a folder in an older layout is never reused.
+    return f"{work_root(spark)}/gridledger/warehouse-v2-{input_fingerprint(spark, data_dir)}"
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
