@@ -260,7 +260,7 @@ def _export(wh: Warehouse, fmt: str, out_root: str) -> DataFrame:
         writer = src.write.mode("errorifexists")
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(path)
-            spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(
+            spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.text(
                 f"{out_root}/_schemas/{name}"
             )
             back = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
@@ -301,7 +301,7 @@ def export_jdbc(spark: SparkSession, data_dir: str, url: str, properties: dict |
         df = portable(wh.table(name))
         if partitions:
             df = df.repartition(partitions)
-        df.write.mode("overwrite").option("batchsize", batchsize).jdbc(url, f'"{name}"', properties=props)
+        df.write.option("batchsize", batchsize).jdbc(url, f'"{name}"', properties=props)
         n = spark.read.jdbc(url, f'"{name}"', properties=props).count()
         out.append((name, n))
     return spark.createDataFrame(out, "table string, rows_written bigint")
