@@ -24,7 +24,7 @@ Q = 10
 EDIT_RATE = 0.06
 #: The benchmark is matched in parts of at most this many bytes, so that the index each task
 #: holds stays small however large the benchmark is.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 #: Lower case for A-Z, and one kind of white space.
@@ -167,7 +167,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(Benchmark([(r[0], bytes(r[1])) for r in rows]))
+        index = Benchmark([(r[0], bytes(r[1])) for r in rows])
         own = texts.mapInArrow(_match_scan(index), MATCHES)
         found = own if found is None else found.unionByName(own)
     return found
@@ -179,7 +179,7 @@ def _match_scan(index):
         types = [pa.int64()] * 4 + [pa.int32()]
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            rows = [(i.as_py(), *m) for i, t in zip(batch.column(0), texts) if t.is_valid for m in index.value.matches(t.as_py())]
+            rows = [(i.as_py(), *m) for i, t in zip(batch.column(0), texts) if t.is_valid for m in index.matches(t.as_py())]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
