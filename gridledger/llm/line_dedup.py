@@ -16,8 +16,9 @@ from .storage import read_table, staged
 MAX_EDITS = 2
 #: Shorter lines, such as headings and single words, repeat by chance and always stay.
 MIN_CHARS = 40
-#: An edit changes the number of two of these letters at most, which spares most comparisons.
-COUNTED = "aeinors"
+#: Lines within a few edits hold nearly as many of each of these letters, and of all others, which
+#: spares most comparisons.  Counts are kept modulo 32.
+COUNTED = "aeinorsthdl"
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -27,6 +28,12 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS).withColumn("line_key", F.xxhash64("line"))
 
 
+def _letters(line: Column) -> Column:
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in COUNTED]
+    rest = F.length(line) - sum(counts, F.lit(0))
+    return sum((F.shiftleft(F.pmod(n, F.lit(32)).cast("long"), 5 * i) for i, n in enumerate([*counts, rest])), F.lit(0).cast("long"))
+
+
 def _signature(segment: int, length: Column, start: Column, size: Column) -> Column:
     return F.xxhash64(F.lit(segment), length, F.col("line").substr((start + 1).cast("int"), size.cast("int")))
 
@@ -46,12 +53,15 @@ def _signatures(edits: int, probing: bool) -> Column:
 
 def line_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b, edits)``: keys of different lines of ``lines(line_key, line)`` within ``max_edits`` edits."""
-    counts = sum((F.shiftleft(F.least(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))), F.lit(255)).cast("long"), 8 * i) for i, c in enumerate(COUNTED)), F.lit(0).cast("long"))
-    distinct = lines.groupBy("line_key").agg(F.first("line").alias("line")).select("line_key", "line", F.length("line").alias("n"), counts.alias("letters"))
+    lines = lines.withColumn("letters", _letters(F.lower("line")))
+    distinct = lines.groupBy("line_key").agg(F.first("line").alias("line"), F.first("letters").alias("letters"))
+    distinct = distinct.withColumn("n", F.length("line"))
     index = distinct.select("line_key", "letters", F.explode(_signatures(max_edits, False)).alias("s")).select("s.signature", F.col("line_key").alias("a"), F.col("letters").alias("of_a"))
     probes = distinct.select("line_key", "letters", F.explode(_signatures(max_edits, True)).alias("s")).select("s.signature", "s.less", F.col("line_key").alias("b"), F.col("letters").alias("of_b"))
-    apart = " + ".join(f"abs((shiftright(of_a, {8 * i}) & 255) - (shiftright(of_b, {8 * i}) & 255))" for i in range(len(COUNTED)))
-    near = index.join(probes, "signature").where(f"a <> b and (less > 0 or a < b) and {apart} <= {2 * max_edits}")
+    gaps = [f"((shiftright(of_a, {5 * i}) - shiftright(of_b, {5 * i})) & 31)" for i in range(len(COUNTED) + 1)]
+    apart = " + ".join(f"least({gap}, 32 - {gap})" for gap in gaps)
+    # A replaced letter changes two counts by one; an added or missing letter changes one.
+    near = index.join(probes, "signature").where(f"a <> b and (less > 0 or a < b) and {apart} <= {2 * max_edits} - less")
     pairs = staged(near.select("a", "b").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     texts = lines.select("line_key", "line").join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.first("line").alias("line"))
