@@ -120,7 +120,8 @@ def fit(docs: DataFrame, labels: DataFrame):
     sums = words.agg(F.sum("ordinary"), F.sum("toxic")).first()
     totals = {"ordinary": sums[0] or 0, "toxic": sums[1] or 0}
     toxic = _telling(words.orderBy(F.desc(F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5) * (1 + totals["ordinary"]) / (1 + totals["toxic"]))), "word").limit(2 * TELLING_WORDS).collect(), "toxic", "ordinary", totals)
-    common = [r["word"].encode() for r in words.orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS + TELLING_WORDS).collect()]
+    common = [r["word"].encode() for r in words.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS + 2 * TELLING_WORDS).collect()]
+    common = [w for w in common if w not in set(toxic)]
     words.unpersist()
     distance = CompressionDistance(common[:COMMON_WORDS], common[COMMON_WORDS:][: max(1, len(toxic))], toxic)
     rows = _measured(texts.join(sample, "doc_id").select(F.col("toxic").cast("long"), "text"), "toxic", distance, None).collect()
