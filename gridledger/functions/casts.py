@@ -11,11 +11,11 @@ from pyspark.sql import Column, functions as F
 
 from ..spec import XSD_TO_SPARK
 
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-INTEGER_FORM = r"^[+-]?[0-9]+$"
-UNSIGNED_FORM = r"^\+?[0-9]+$"
-FLOAT_FORM = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+INTEGER_FORM = r"^[+-]?[0-9]+\z"
+UNSIGNED_FORM = r"^\+?[0-9]+\z"
+FLOAT_FORM = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Inclusive value ranges of the XSD integer types.
 INTEGER_RANGES = {
@@ -47,7 +47,7 @@ def date_sql(t: str) -> str:
 def datetime_sql(t: str) -> str:
     """ISO timestamp without zone; fraction digits beyond six are cut, not rounded."""
     cut = (
-        f"regexp_replace({t}, {sql_str(r'^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?[0-9]*$')}, "
+        f"regexp_replace({t}, {sql_str(r'^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?[0-9]*\z')}, "
         f"'$1 $2$3')"
     )
     return f"CASE WHEN {t} RLIKE {sql_str(DATETIME_FORM)} THEN try_cast({cut} AS TIMESTAMP_NTZ) END"

@@ -277,7 +277,7 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_operators_by_state(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_operators_by_state(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct operators per federal state."""
     wh = warehouse_for(spark, data_dir)
     return (

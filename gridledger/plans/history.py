@@ -23,8 +23,8 @@ def firsts_per_export(wh: Warehouse, table: str) -> DataFrame:
 
 
 def _row_hash(spec) -> F.Column:
-    """Hash of all spec columns, NULLs equal to each other (xxhash64 treats NULL as a value)."""
-    return F.xxhash64(*[F.col(f"`{f.name}`") for f in spec.fields])
+    """Hash of all spec columns, each with its NULL flag, because xxhash64 skips NULLs."""
+    return F.xxhash64(*[x for f in spec.fields for x in (F.col(f"`{f.name}`"), F.col(f"`{f.name}`").isNull())])
 
 
 def _same_row(spec, left: str, right: str) -> F.Column:

@@ -65,10 +65,7 @@ def resumable_load(
     Keyed tables are protected by insert-ignore and the keyless table by its row
     provenance, so a member that was written but not yet recorded is harmless."""
     log_path = f"{root}/_committed"
-    try:
-        committed = spark.read.parquet(log_path).select("archive", "member")
-    except Exception:
-        committed = None
+    committed = spark.read.parquet(log_path).select("archive", "member") if path_exists(spark, log_path) else None
     order = member_load_order(members, registry)
     pending = order if committed is None else order.join(committed, ["archive", "member"], "left_anti")
     if stop_after is not None:
@@ -167,7 +164,7 @@ def analyze_tables(spark: SparkSession, data_dir: str, table: str = "EinheitWind
 
 def multiset_digest(df: DataFrame) -> DataFrame:
     """(rows, sum of row hashes): equal for equal multisets of rows."""
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    h = F.xxhash64(*[x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())])
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).alias("digest"))
 
 

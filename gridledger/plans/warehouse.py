@@ -294,9 +294,10 @@ def load_warehouse(
     """
     apply_recommended_conf(spark)
     wh = Warehouse(spark, root, registry, run=uuid.uuid4().hex[:12])
-    fresh = not path_exists(spark, wh.table_path(registry.tables[0].element))
-    # Each table's append job creates the table, with or without rows.
-    before = {e: 0 for e in registry.elements} if fresh else stored_counts(wh, registry.elements)
+    # Each table's append job creates the table, with or without rows; a load that stopped
+    # part-way leaves some tables stored and others not.
+    stored = [e for e in registry.elements if path_exists(spark, wh.table_path(e))]
+    before = {e: 0 for e in registry.elements} | (stored_counts(wh, stored) if stored else {})
 
     coverage = archive_coverage(members, registry).unionByName(
         reject_non_xml(members).select(
@@ -313,7 +314,7 @@ def load_warehouse(
     stage_winners(wh)
     with ThreadPoolExecutor(threads) as pool:
         counts = pool.submit(read_counts, wh)
-        pending = [pool.submit(append_new_rows, wh, s, boolean_mode, fresh) for s in registry]
+        pending = [pool.submit(append_new_rows, wh, s, boolean_mode, s.element not in stored) for s in registry]
         if census_flat is not None:
             good_census, bad_census = census_load(census_flat)
             pending.append(pool.submit(lambda: bad_census.write.parquet(wh.report_path("census_bad"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .spec import Registry
@@ -82,8 +83,11 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names=("export_members
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table lies at ``path``; any other failure to read it is raised."""
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -41,7 +41,7 @@ def read_census_csv(spark, path: str, sep: str = ",", code="1_variable_attribute
 
 def census_count(text: Column) -> Column:
     """Population text as bigint when it is a whole number in the uint32 range."""
-    v = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("decimal(38,0)"))
+    v = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("decimal(38,0)"))
     return F.when(v <= UINT32_MAX, v.cast("bigint"))
 
 

@@ -58,3 +58,9 @@ def test_unsigned(spark):
     vals = ["0", "18446744073709551615", "18446744073709551616", "-1", "1.5"]
     got = [r.v for r in spark.createDataFrame([(v,) for v in vals], "t string").select(convert("t", "nonNegativeInteger").alias("v")).collect()]
     assert [None if g is None else int(g) for g in got] == [0, 18446744073709551615, None, None, None]
+
+
+def test_final_line_break_does_not_convert(spark):
+    row = spark.createDataFrame([("5\n", "2020-01-02\n", "9.5\n")], "i string, d string, f string")
+    got = row.select(convert("i", "int").alias("i"), convert("d", "date").alias("d"), convert("f", "float").alias("f")).first()
+    assert tuple(got) == (None, None, None)
