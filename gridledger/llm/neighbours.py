@@ -9,6 +9,8 @@ and those within the radius are ranked by the distance of their original vectors
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -65,20 +67,24 @@ def _search(codes: Codes, ids, vectors, query_ids, queries):
     """The nearest vectors of the block for each query: ``(query_id, vec_id, score)``."""
     own, probes = codes.of(vectors), codes.of(queries)
     substrings = own.shape[1]
-    reach, values = codes.radius // substrings, np.arange(1 << 16, dtype=np.uint16)
+    values = np.arange(1 << 16, dtype=np.uint16)
     # The index: for each substring, the rows in the order of their values.
     order = [np.argsort(own[:, s], kind="stable") for s in range(substrings)]
-    starts = [np.searchsorted(own[o, s], np.arange((1 << 16) + 1)) for s, o in enumerate(order)]
-    near = values[np.bitwise_count(values) <= reach]
+    sizes = [np.bincount(own[:, s], minlength=1 << 16) for s in range(substrings)]
+    starts = [np.cumsum(n) - n for n in sizes]
+    held = [n > 0 for n in sizes]
+    # If every substring differed in more bits than it is probed for, the codes would be beyond the radius.
+    reach, rest = divmod(codes.radius, substrings)
+    near = [values[np.bitwise_count(values) <= reach - (s > rest)] for s in range(substrings)]
     for query_id, query, code in zip(query_ids, queries, probes):
         found = np.zeros(len(own), bool)
         for s in range(substrings):
-            first, last = starts[s][(at := (near ^ code[s]).astype(np.int64))], starts[s][at + 1]
-            held = last > first
-            first, count = first[held], (last - first)[held]
-            found[order[s][np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())]] = True
+            at = near[s] ^ code[s]
+            at = at[held[s][at]]
+            count = sizes[s][at]
+            found[order[s][np.repeat(starts[s][at] - np.cumsum(count) + count, count) + np.arange(count.sum())]] = True
         found &= ids != query_id
-        apart = np.bitwise_count(own ^ code).sum(1)
+        apart = np.bitwise_count(own ^ code).sum(1, dtype=np.int32)
         rows = np.flatnonzero(found & (apart <= codes.radius))
         if len(rows) < NEAREST:  # too few within the radius: widen it for this query
             others = np.flatnonzero(ids != query_id)
@@ -131,7 +137,10 @@ def nearest(vectors: DataFrame, queries: F.Column) -> DataFrame:
     if len(drawn) < 2:
         return spark.createDataFrame([], schema)
     codes = Codes(np.array([r["embedding"] for r in drawn], np.float64))
-    asked = _packed(usable.where(queries), QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    wanted = usable.where(queries)
+    # Each task compares one full block of vectors with one of queries, however the input was split.
+    blocks, query_blocks = (max(1, ceil(f.count() / n)) for f, n in ((usable, BLOCK), (wanted, QUERY_BLOCK)))
+    asked = _packed(wanted.repartition(query_blocks), QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     def search(batches):
         for batch in batches:
@@ -143,7 +152,7 @@ def nearest(vectors: DataFrame, queries: F.Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
     # Every block of queries meets every block of vectors: the blocks are few and packed.
-    found = _packed(usable, BLOCK).crossJoin(asked).mapInArrow(search, FOUND)
+    found = _packed(usable.repartition(blocks), BLOCK).crossJoin(asked).mapInArrow(search, FOUND)
     first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= NEAREST).select("query_id", "rank", "vec_id", "score")
 
