@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..operators.dedup import first_per_key, latest_per_key
 from ..session import read_source
 from ..sources.members import archives_by_date
-from .warehouse import Warehouse, flagged_rows, good, key_field_column, warehouse_for
+from .warehouse import Warehouse, flagged_rows, good, key_column, key_field_column, warehouse_for
 
 
 def firsts_per_export(wh: Warehouse, table: str) -> DataFrame:
@@ -114,7 +114,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = rows.where(key_field.isNotNull()).select(
         "archive",
         "table",
-        F.col("fields")[key_field].alias("key"),
+        key_column(wh.registry).alias("key"),
         F.xxhash64(F.array_sort(F.map_entries("fields"))).alias("_h"),
         "member",
         "member_ord",

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ..functions.casts import quoted
+from ..functions.casts import convert_sql, quoted, sql_str
 from ..operators.conform import table_rows, typed_rows
 from ..operators.dedup import insert_ignore
 from ..operators.validate import all_findings
@@ -193,6 +193,16 @@ def key_field_column(registry: Registry):
     return F.create_map(*[x for t in keyed for x in (F.lit(t.element), F.lit(t.primary_key))])[F.col("table")]
 
 
+def key_column(registry: Registry):
+    """The row's key as text, written in one way for each value: integer keys 7 and 07 are equal."""
+    text = F.col("fields")[key_field_column(registry)]
+    typed = [t for t in registry.keyed() if t.field(t.primary_key).xsd != "string"]
+    for t in typed:
+        value = F.expr(convert_sql(f"fields[{sql_str(t.primary_key)}]", t.field(t.primary_key).xsd))
+        text = F.when(F.col("table") == t.element, value.cast("string")).otherwise(text)
+    return text
+
+
 def stage_winners(wh: Warehouse) -> None:
     """Good scan rows that a load may store, for all tables in one job: per keyed
     table the first good row per key in load order, and every good row of a
@@ -201,7 +211,7 @@ def stage_winners(wh: Warehouse) -> None:
     raw = wh.raw().where(F.col("row").isNotNull() & F.col("member_ok"))
     good_rows = raw.join(flagged_rows(wh), ["table", "archive", "member", "row"], "left_anti")
     key_field = key_field_column(wh.registry)
-    with_key = good_rows.withColumn("_key", F.col("fields")[key_field]).withColumn("_keyed", key_field.isNotNull())
+    with_key = good_rows.withColumn("_key", key_column(wh.registry)).withColumn("_keyed", key_field.isNotNull())
     w = Window.partitionBy("table", "_key").orderBy("export_date", "member_ord", "row")
     keyed = (
         with_key.where(F.col("_keyed"))
@@ -289,7 +299,8 @@ def load_warehouse(
     Bad rows are quarantined (they stay out of the tables and are described in
     ``findings``); non-XML members and members of unknown tables are reported in
     ``reports/coverage``.  Returns the warehouse; its ``report()`` holds one row
-    per table: rows_read, rows_stored, duplicates_dropped, bad_rows.  Loading into
+    per table: rows_read, rows_stored, duplicates_dropped, bad_rows, all of this load
+    alone, so the rows read are the sum of the other three.  Loading into
     a warehouse that already holds tables appends only keys not stored yet.
     """
     apply_recommended_conf(spark)
@@ -328,7 +339,7 @@ def load_warehouse(
     for s in registry:
         n, bad = read[s.element]
         added = after[s.element] - before[s.element]
-        report.append((s.element, n, after[s.element], n - bad - added, bad))
+        report.append((s.element, n, added, n - bad - added, bad))
     spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.parquet(wh.report_path("load"))
     spark.createDataFrame([(wh.run,)], "run string").select(
         "run", F.current_timestamp().alias("finished")

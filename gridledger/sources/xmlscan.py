@@ -110,7 +110,7 @@ def parse_member(content: bytes, root: str, element: str, field_types: dict[str,
             row[1].setdefault(name, [])
         else:
             row = state["row"]
-            if state["nested_in"] is None and not row[4]:
+            if state["nested_in"] is None and not row[4] and ("nested", state["field"]) not in row[2]:
                 row[2].append(("nested", state["field"]))
             if state["nested_in"] is None:
                 state["nested_in"] = d

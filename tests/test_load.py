@@ -76,6 +76,16 @@ def test_second_load_adds_nothing(spark, loaded):
     again = load_warehouse(spark, members_frame(spark), REGISTRY, loaded.root)
     assert again.table("Item").count() == 4
     assert again.table("Change").count() == 3
+    report = {r.table: r for r in again.report().collect()}["Item"]
+    assert (report.rows_read, report.rows_stored, report.duplicates_dropped, report.bad_rows) == (8, 0, 6, 2)
+
+
+def test_integer_keys_are_compared_by_value(spark):
+    content = "<Items>" + item("07", "first") + item("7", "second") + item("+7", "third") + "</Items>"
+    row = ("e1.zip", D1, 0, "Items_1.xml", len(content), content.encode())
+    members = spark.createDataFrame([row], members_frame(spark).schema)
+    stored = load_warehouse(spark, members, REGISTRY, f"{work_root(spark)}/test-load-{uuid.uuid4().hex[:8]}")
+    assert [(r.Id, r.Name) for r in stored.table("Item").collect()] == [(7, "first")]
 
 
 def test_routing_and_coverage(spark):

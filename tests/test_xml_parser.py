@@ -42,6 +42,11 @@ def test_undeclared_wrong_case_and_nested():
     assert ("nested", "Name") in problems
 
 
+def test_several_elements_in_one_field_are_one_problem():
+    _, _, _, rows = parse("<Items><Item><Name><b>a</b><i>b</i></Name></Item></Items>")
+    assert rows[0][3] == [("nested", "Name")]
+
+
 def test_wrong_root_and_foreign_row():
     tag, ok, mp, rows = parse("<Other><Item><Id>1</Id></Item><Thing/></Other>")
     assert tag == "Other" and not ok and ("wrong_root", None) in mp
