@@ -48,15 +48,15 @@ def capacity_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float
     wh = warehouse_for(spark, data_dir)
     u = wh.units("EinheitMastrNummer", "Energietraeger", "Nettonennleistung", "Bruttoleistung", "Laengengrad", "Breitengrad")
     u = u.withColumn("_x", F.log1p(F.greatest(F.col("Nettonennleistung").cast("double"), F.lit(0.0)))).withColumn(
+        "_located", F.col("Laengengrad").isNotNull() & F.col("Breitengrad").isNotNull()
+    ).withColumn(
+        # A unit without both coordinates is alone in its cell, so that such units don't share one key.
         "cell",
-        # No cell (and no neighbour score) without both coordinates.
-        F.when(
-            F.col("Laengengrad").isNotNull() & F.col("Breitengrad").isNotNull(),
-            F.concat_ws(":", F.floor(F.col("Laengengrad") * 10), F.floor(F.col("Breitengrad") * 10)),
-        ),
+        F.when(F.col("_located"), F.concat_ws(":", F.floor(F.col("Laengengrad") * 10), F.floor(F.col("Breitengrad") * 10)))
+        .otherwise(F.concat(F.lit("-"), F.col("EinheitMastrNummer"))),
     )
 
-    def robust(keys, name):
+    def robust(u, keys, name):
         med = u.where(F.col("_x").isNotNull()).groupBy(*keys).agg(F.percentile_approx("_x", 0.5, 1000).alias("_med"))
         dev = u.join(med, keys).groupBy(*keys).agg(
             F.first("_med").alias(f"_med_{name}"),
@@ -65,8 +65,8 @@ def capacity_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float
         )
         return dev
 
-    scored = u.join(robust(["table", "Energietraeger"], "type"), ["table", "Energietraeger"], "left").join(
-        robust(["cell"], "cell").where(F.col("cell").isNotNull()), "cell", "left"
+    scored = u.join(robust(u, ["table", "Energietraeger"], "type"), ["table", "Energietraeger"], "left").join(
+        robust(u.where("_located"), ["cell"], "cell"), "cell", "left"
     )
 
     def z(name):
@@ -91,12 +91,16 @@ def capacity_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float
 # Legal-form words dropped before names are compared.
 LEGAL_FORMS = ["gmbh", "ag", "kg", "ohg", "gbr", "ug", "eg", "ev", "se", "co", "mbh", "haftungsbeschraenkt", "und", "cokg"]
 
+#: The same forms with a dot after each letter, as in "e. V.".
+DOTTED_FORMS = r"\b(?:" + "|".join(r"\.\s*".join(form) for form in LEGAL_FORMS if len(form) <= 4) + r")\b"
+
 
 def normalized_name(c: F.Column) -> F.Column:
     """Lower case, umlauts folded, punctuation removed, legal forms dropped, words sorted."""
     s = F.lower(c)
     for a, b in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss"), ("&", " und ")):
         s = F.regexp_replace(s, a, b)
+    s = F.regexp_replace(s, DOTTED_FORMS, " ")
     s = F.regexp_replace(s, r"[^a-z0-9]+", " ")
     words = F.filter(F.split(F.trim(s), " "), lambda w: (w != "") & ~w.isin(*LEGAL_FORMS))
     return F.array_join(F.array_sort(F.array_distinct(words)), " ")

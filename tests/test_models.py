@@ -109,3 +109,10 @@ def test_match_names_on_made_up_actors(spark):
         by_group.setdefault(g, set()).add(nr)
     # 'und' is dropped like a legal form, so the '& Co. KG' variant joins the Müller group.
     assert sorted(by_group.values(), key=min) == [{"A0", "A6"}, {"A1", "A2", "A3"}, {"A4", "A5"}]
+
+
+def test_dotted_legal_forms_are_dropped(spark):
+    # Made-up names.
+    names = ["Windfreunde e.V.", "Windfreunde e. V.", "Windfreunde G.m.b.H.", "Windfreunde"]
+    frame = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "MastrNummer string, Firmenname string")
+    assert {(r.name_key, r.group_size) for r in match_names(frame).collect()} == {("windfreunde", 4)}
