@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each longer line at its first place only, also where it was slightly edited."""
+    """Keep each line at its first place only, also where it was slightly edited."""
     return without_repeated_lines(docs)
 
 

@@ -14,18 +14,18 @@ from .components import connected_components
 from .storage import read_table, staged
 
 MAX_EDITS = 2
-#: Shorter lines, such as headings and single words, repeat by chance and always stay.
-MIN_CHARS = 40
+#: Two edits make another word of a short line, so text is only removed for an edited repeat that has
+#: at least this many characters for each edit.  Equal lines repeat at any length.
+CHARS_PER_EDIT = 20
 #: Lines within a few edits hold nearly as many of each of these letters, and of all others, which
 #: spares most comparisons.  Counts are kept modulo 32.
 COUNTED = "aeinorsthdl"
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, line_key)`` for the lines of ``MIN_CHARS`` or more, without spaces
-    at either end."""
+    """``(doc_id, line_no, line, line_key)`` for all lines but blank ones, without spaces at either end."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS).withColumn("line_key", F.xxhash64("line"))
+    return lines.withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
 
 
 def _letters(line: Column) -> Column:
@@ -51,9 +51,13 @@ def _signatures(edits: int, probing: bool) -> Column:
     return F.array(*found)
 
 
-def line_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(a, b, edits)``: keys of different lines of ``lines(line_key, line)`` within ``max_edits`` edits."""
-    lines = lines.withColumn("letters", _letters(F.lower("line")))
+def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = 0) -> DataFrame:
+    """``(a, b, edits)``: keys of different lines of ``lines(line_key, line)`` within ``max_edits`` edits,
+    and with at least ``chars_per_edit`` characters for each edit.
+
+    Lines of up to ``max_edits`` characters, any two of which are that close, link to none.
+    """
+    lines = lines.where(F.length("line") >= max(max_edits + 1, chars_per_edit)).withColumn("letters", _letters(F.lower("line")))
     distinct = lines.groupBy("line_key").agg(F.first("line").alias("line"), F.first("letters").alias("letters"))
     distinct = distinct.withColumn("n", F.length("line"))
     index = distinct.select("line_key", "letters", F.explode(_signatures(max_edits, False)).alias("s")).select("s.signature", F.col("line_key").alias("a"), F.col("letters").alias("of_a"))
@@ -67,19 +71,18 @@ def line_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     texts = lines.select("line_key", "line").join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.first("line").alias("line"))
     left, right = (texts.select(F.col("line_key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
     verified = pairs.join(left, "a").join(right, "b").withColumn("edits", F.levenshtein("line_a", "line_b", max_edits))
-    return verified.where("edits >= 0").select("a", "b", "edits")
+    return verified.where(f"edits >= 0 and edits * {chars_per_edit} <= least(length(line_a), length(line_b))").select("a", "b", "edits")
 
 
-def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(doc_id, line_no, class_doc, class_line, n_links)`` for every line of ``MIN_CHARS`` or more.
+def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = 0) -> DataFrame:
+    """``(doc_id, line_no, class_doc, class_line, n_links)`` for every line that isn't blank.
 
-    Equal lines, and lines connected by steps of at most ``max_edits`` edits, form a class, named by
-    the document and line number where it occurs first.  ``n_links`` counts the different lines
-    within the distance.  Null and empty texts have no lines; a line repeated inside a document
+    Equal lines, and lines connected by the steps of ``line_links``, form a class, named by the document
+    and line number where it occurs first.  ``n_links`` counts the different lines within the distance.  Null and empty texts have no lines; a line repeated inside a document
     belongs to one class as well.
     """
     lines = document_lines(docs)
-    links = staged(line_links(lines, max_edits))
+    links = staged(line_links(lines, max_edits, chars_per_edit))
     groups = connected_components(links.select("a", "b"))
     degree = links.select(F.explode(F.array("a", "b")).alias("line_key")).groupBy("line_key").agg(F.count("*").alias("n_links"))
     linked = groups.withColumnRenamed("node", "line_key").join(degree, "line_key")
@@ -92,18 +95,18 @@ def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The class of every longer line of the documents."""
+    """The class of every line of the documents."""
     return line_classes(read_table(spark, sf_dir, "documents"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` where each class of longer lines stays only at its first place.
+    """``docs`` where each class of lines stays only at its first place.
 
     ``n_chars``, if there is such a column, follows the new text.  Documents that lose all their
-    longer lines are copies put together from others, and are left out.  All other documents stay.
+    lines are copies put together from others, and are left out.  All other documents stay.
     """
     repeated = F.col("class_doc").eqNullSafe(F.col("doc_id")) & (F.col("class_line") == F.col("line_no"))
-    marked = line_classes(docs).groupBy("doc_id").agg(F.collect_set(F.when(~repeated, F.col("line_no"))).alias("_dropped"), F.count("*").alias("_lines"))
+    marked = line_classes(docs, chars_per_edit=CHARS_PER_EDIT).groupBy("doc_id").agg(F.collect_set(F.when(~repeated, F.col("line_no"))).alias("_dropped"), F.count("*").alias("_lines"))
     marked = marked.where(F.size("_dropped") > 0).withColumnRenamed("doc_id", "_of")
     joined = docs.join(marked, F.col("doc_id") == F.col("_of"), "left").where("_of is null or size(_dropped) < _lines")
     numbers = F.map_from_arrays("_dropped", "_dropped")

@@ -108,7 +108,16 @@ def test_lines_within_two_edits_are_linked(documents):
     expected = Counter(d for i, a in enumerate(variants) for b in variants[:i] if (d := edits(a, b)) <= 2)
     assert Counter(r.edits for r in line_dedup.line_links(line_dedup.document_lines(docs)).collect()) == expected
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert kept[0] == "short\n" + line and kept[5] == "short\n" + variants[5] and 1 not in kept and kept[93] == "one" and 90 in kept
+    assert kept[0] == "short\n" + line and kept[5] == variants[5] and 1 not in kept and kept[93] == "one" and 90 in kept
+
+
+def test_short_lines_are_grouped(documents):
+    line = prose(32, 20)[:40].replace(" ", "-")
+    docs = documents([(1, "Yes\n" + line), (2, "Yet\n\n \t\nno"), (3, "no\nYes\n" + line[1:])])
+    classes = {(r.doc_id, r.line_no): (r.class_doc, r.class_line, r.n_links) for r in line_dedup.line_classes(docs).collect()}
+    assert classes == {(1, 0): (1, 0, 1), (1, 1): (1, 1, 1), (2, 0): (1, 0, 1), (2, 3): (2, 3, 0), (3, 0): (2, 3, 0), (3, 1): (1, 0, 1), (3, 2): (1, 1, 1)}
+    # An edit makes "Yet" another word, which stays.
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == {1: "Yes\n" + line, 2: "Yet\n\n \t\nno"}
 
 
 def test_shards_are_even_and_whole(documents):
