@@ -22,9 +22,9 @@ CHARS_PER_EDIT = 20
 COUNTED = "aeinorsthdl"
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, line_key)`` for all lines but blank ones, without spaces at either end."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def document_lines(docs: DataFrame, ids: list[str] = ["doc_id"]) -> DataFrame:
+    """``(*ids, line_no, line, line_key)`` for all lines but blank ones, without spaces at either end."""
+    lines = docs.select(*ids, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
 
 
@@ -74,24 +74,31 @@ def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int
     return verified.where(f"edits >= 0 and edits * {chars_per_edit} <= least(length(line_a), length(line_b))").select("a", "b", "edits")
 
 
-def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = 0) -> DataFrame:
-    """``(doc_id, line_no, class_doc, class_line, n_links)`` for every line that isn't blank.
-
-    Equal lines, and lines connected by the steps of ``line_links``, form a class, named by the document
-    and line number where it occurs first.  ``n_links`` counts the different lines within the distance.  Null and empty texts have no lines; a line repeated inside a document
-    belongs to one class as well.
-    """
-    lines = document_lines(docs)
+def _placed(docs: DataFrame, ids: list[str], max_edits: int, chars_per_edit: int) -> DataFrame:
+    """``(*ids, line_no, first, n_links)`` for every line; ``first`` has the ids and line number of the
+    first place of its class."""
+    lines = document_lines(docs, ids)
     links = staged(line_links(lines, max_edits, chars_per_edit))
     groups = connected_components(links.select("a", "b"))
     degree = links.select(F.explode(F.array("a", "b")).alias("line_key")).groupBy("line_key").agg(F.count("*").alias("n_links"))
     linked = groups.withColumnRenamed("node", "line_key").join(degree, "line_key")
-    places = lines.select("doc_id", "line_no", "line_key")
-    first = places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).join(linked, "line_key", "left")
+    places = lines.select(*ids, "line_no", "line_key")
+    first = places.groupBy("line_key").agg(F.min(F.struct(*ids, "line_no")).alias("first")).join(linked, "line_key", "left")
     named = first.select("line_key", "first", F.coalesce("component", "line_key").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     earliest = named.where("n_links > 0").groupBy("component").agg(F.min("first").alias("earliest"))
     classes = named.join(earliest, "component", "left").select("line_key", "n_links", F.coalesce("earliest", "first").alias("first"))
-    return places.join(classes, "line_key").select("doc_id", "line_no", F.col("first.doc_id").alias("class_doc"), F.col("first.line_no").alias("class_line"), "n_links")
+    return places.join(classes, "line_key").select(*ids, "line_no", "first", "n_links")
+
+
+def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = 0) -> DataFrame:
+    """``(doc_id, line_no, class_doc, class_line, n_links)`` for every line that isn't blank.
+
+    Equal lines, and lines connected by the steps of ``line_links``, form a class, named by the document
+    and line number where it occurs first.  ``n_links`` counts the different lines within the distance.
+    Null and empty texts have no lines; a line repeated inside a document belongs to one class as well.
+    """
+    places = _placed(docs, ["doc_id"], max_edits, chars_per_edit)
+    return places.select("doc_id", "line_no", F.col("first.doc_id").alias("class_doc"), F.col("first.line_no").alias("class_line"), "n_links")
 
 
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,13 +109,15 @@ def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` where each class of lines stays only at its first place.
 
-    ``n_chars``, if there is such a column, follows the new text.  Documents that lose all their
-    lines are copies put together from others, and are left out.  All other documents stay.
+    ``n_chars``, if there is such a column, follows the new text.  Equal texts keep the same lines, so
+    whole copies stay copies and are left to the search for near duplicates.  Only documents of which
+    no line stays are left out: all their text stands in others.  Blank documents stay.
     """
-    repeated = F.col("class_doc").eqNullSafe(F.col("doc_id")) & (F.col("class_line") == F.col("line_no"))
-    marked = line_classes(docs, chars_per_edit=CHARS_PER_EDIT).groupBy("doc_id").agg(F.collect_set(F.when(~repeated, F.col("line_no"))).alias("_dropped"), F.count("*").alias("_lines"))
-    marked = marked.where(F.size("_dropped") > 0).withColumnRenamed("doc_id", "_of")
-    joined = docs.join(marked, F.col("doc_id") == F.col("_of"), "left").where("_of is null or size(_dropped) < _lines")
+    copies = docs.withColumn("_copy", F.xxhash64("text"))
+    stays = (F.col("first._copy") == F.col("_copy")) & (F.col("first.line_no") == F.col("line_no"))
+    places = _placed(copies, ["doc_id", "_copy"], MAX_EDITS, CHARS_PER_EDIT).select(F.col("_copy").alias("_of"), "line_no", stays.alias("stays"))
+    marked = places.groupBy("_of").agg(F.collect_set(F.when(~F.col("stays"), F.col("line_no"))).alias("_dropped"), F.max("stays").alias("_some"))
+    joined = copies.join(marked.where(F.size("_dropped") > 0), F.col("_copy") == F.col("_of"), "left").where("_of is null or _some")
     numbers = F.map_from_arrays("_dropped", "_dropped")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.map_contains_key(numbers, i)), "\n")
     text = F.when(F.col("_of").isNull(), F.col("text")).otherwise(kept)

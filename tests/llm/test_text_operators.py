@@ -120,6 +120,15 @@ def test_short_lines_are_grouped(documents):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == {1: "Yes\n" + line, 2: "Yet\n\n \t\nno"}
 
 
+def test_documents_with_text_of_their_own_stay(documents):
+    opener = prose(33, 20)
+    texts = [(1, opener + "\nFirst"), (2, opener + "\nSecond"), (3, opener + "\nFirst"), (4, "Second\nFirst"), (None, opener + "\nThird"), (2, "Fourth\n" + opener)]
+    kept = Counter((r.doc_id, r.text) for r in line_dedup.without_repeated_lines(documents(texts[:4])).collect())
+    assert kept == Counter([(1, texts[0][1]), (2, "Second"), (3, texts[0][1])])
+    kept = Counter(r.text.replace(opener, "").strip() for r in line_dedup.without_repeated_lines(documents(texts)).collect())
+    assert kept == Counter(["First", "First", "Second", "Third", "Fourth"])
+
+
 def test_shards_are_even_and_whole(documents):
     docs = documents([*ODD, *((i % 7, "same") for i in range(200))])
     rows = sharding.sharded(docs, F.lit(100_000), 5).collect()
