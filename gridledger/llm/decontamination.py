@@ -193,5 +193,7 @@ def contaminated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark text."""
-    found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    # Ids may be missing or repeated, but equal texts hold the same passages.
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = benchmark_matches(keyed.select(F.col("_text").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text")).distinct()
+    return keyed.join(found, "_text", "left_anti").select(docs.columns)

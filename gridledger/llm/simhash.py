@@ -125,6 +125,9 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one of smallest id."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: one of smallest id, or any if none has an id."""
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids may be missing or repeated
+    groups = near_duplicate_groups(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(docs.columns)

@@ -129,6 +129,10 @@ def fit(docs: DataFrame, labels: DataFrame):
     return distance, _calibrate(labelled[:, 1:], labelled[:, 0])
 
 
+def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -30, 30)))
+
+
 def _measured(docs: DataFrame, kept: str, distance: CompressionDistance, weights) -> DataFrame:
     """``kept`` and the features of each text, or its score where weights are given."""
 
@@ -140,8 +144,7 @@ def _measured(docs: DataFrame, kept: str, distance: CompressionDistance, weights
                 if weights is None:
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found.tolist(), pa.list_(pa.float64()))], [kept, "features"])
                 else:
-                    score = 1 / (1 + np.exp(-np.clip(found @ weights[:-1] + weights[-1], -30, 30)))
-                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score)], [kept, "score"])
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(_probability(found, weights))], [kept, "score"])
 
     return docs.mapInArrow(scan, f"{kept} long, " + ("features array<double>" if weights is None else "score double"))
 
@@ -167,6 +170,14 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those whose score is 0.5 or more."""
-    toxic = toxicity_scores(docs, labels).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those whose score is 0.5 or more.  Each row goes by its own text, whatever its id."""
+    distance, weights = fit(docs, labels)
+
+    def scan(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
+                found = distance.features([t.as_py() or b"" for t in part.column("text").cast(pa.binary())])
+                yield part.filter(pa.array(_probability(found, weights) < 0.5))
+
+    return docs.mapInArrow(scan, docs.schema)

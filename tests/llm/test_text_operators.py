@@ -129,6 +129,20 @@ def test_documents_with_text_of_their_own_stay(documents):
     assert kept == Counter(["First", "First", "Second", "Third", "Fourth"])
 
 
+def test_rows_without_an_id_of_their_own(spark, documents):
+    # "grubnak" and "vexolurt" are invented insults.
+    clean, other, bad = prose(40, 60), prose(41, 60), prose(42, 60) + " grubnak " + prose(43, 3) + " vexolurt"
+    docs = documents([(None, clean), (None, clean), (7, other), (7, other), (None, bad), (7, bad)])
+    assert Counter((r.doc_id, r.text) for r in simhash.keep_one_per_group(docs).collect()) == Counter([(None, clean), (7, other), (7, bad)])
+    benchmark = spark.createDataFrame([(1, bad)], "item_id long, text string")
+    rest = Counter([(None, clean), (None, clean), (7, other), (7, other)])
+    assert Counter((r.doc_id, r.text) for r in decontamination.without_contaminated(docs, benchmark).collect()) == rest
+    known = documents([(100 + i, prose(i, 60) + (" grubnak " + prose(i + 900, 3) + " vexolurt" if i % 4 == 0 else "")) for i in range(300)])
+    labels = spark.createDataFrame([(100 + i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    left = toxicity.without_toxic(docs.unionByName(known), labels).where("doc_id is null or doc_id = 7").collect()
+    assert Counter((r.doc_id, r.text) for r in left) == rest
+
+
 def test_shards_are_even_and_whole(documents):
     docs = documents([*ODD, *((i % 7, "same") for i in range(200))])
     rows = sharding.sharded(docs, F.lit(100_000), 5).collect()
