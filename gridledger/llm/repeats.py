@@ -1,10 +1,11 @@
-"""Remove byte strings that repeat anywhere in the corpus, found by prefix doubling.
+"""Remove byte strings that repeat anywhere in the corpus, found by anchored hashes.
 
-A string of ``LENGTH`` bytes is named by its rank.  Ranks of short strings are paired with
-the ranks at growing offsets, which names strings of twice the length, and Spark sorts the
-named positions to tell repeated from unique ones.  Only positions that still repeat go on.
+A string of ``LENGTH`` bytes is named by a hash, its rank.  Each task makes the ranks of its own texts:
+those of short strings are paired with the ranks at growing offsets, which names strings of twice
+the length.  Spark groups the named positions to tell repeated from unique ones, in three rounds
+of ever finer runs of positions.  Only runs that are still undecided go on.
 
-To keep the first sort small, it holds one position in about 140: each string of ``LENGTH`` bytes
+To keep the first round small, it holds one position in about 140: each string of ``LENGTH`` bytes
 is entered under the smallest of the ``ANCHOR``-byte ranks inside it, its anchor.  Equal strings have
 equal anchors at equal distance, so strings with a unique anchor are unique.  Neighbouring
 strings with the same anchor are judged together as long as they all repeat or are all unique.
@@ -23,7 +24,7 @@ ship_by_value(__name__)
 
 LENGTH = 400
 ANCHOR = 128
-#: Strings that are judged together in the second sort.
+#: Strings that are judged together in the second round.
 CELL = 16
 #: Positions of a text that are ranked at once.
 CHUNK = 1 << 20
