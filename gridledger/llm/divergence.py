@@ -28,7 +28,7 @@ TERM_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if
 #: Distinct terms that a task holds before it passes their counts on.
 HELD_TERMS = 1 << 19
 #: Terms that are numbered together; each such part of a language is sorted by one task.
-NUMBERED_TERMS = 1 << 16
+NUMBERED_TERMS = 1 << 12
 GROUP = ["lang", "source"]
 
 
@@ -85,7 +85,8 @@ def source_distances(bitmaps: DataFrame, groups: DataFrame) -> DataFrame:
     half = a.join(b, ["lang", "part", "word"]).where("source < item").groupBy("lang", "source", "item").agg(F.sum(cell).alias("value"))
     pairs = groups.select(*GROUP).join(groups.select("lang", F.col("source").alias("item")), "lang").where("source < item")
     known = pairs.join(half, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0)).cast("long"))
-    return known.unionByName(known.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
+    both = F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))
+    return known.select("lang", F.explode(both).alias("pair"), "value").select("lang", "pair.*", "value")
 
 
 def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
@@ -97,23 +98,22 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     count as empty ones, repeated rows count again, and an empty table gives an empty result.
     """
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")))
-    counts = staged(term_counts(texts).groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    common = counts.groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-    common = staged(common.drop("docs"))
+    found = term_counts(texts).withColumn("held", F.sum("docs").over(Window.partitionBy("lang", "term")))
+    counts = staged(found.where(F.col("held") >= min_documents).groupBy(*GROUP, "term").agg(F.sum("n").alias("n")))
+    common = staged(counts.groupBy("lang", "term").agg(F.sum("n").alias("all")))
     parts = 1 + common.count() // NUMBERED_TERMS
     # Terms of similar frequency share a word, so that few counts occur in each.
     number = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("all"), "term")) - 1
     terms = common.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(parts))).withColumn("number", number)
     terms = staged(terms.select("lang", "term", "all", "part", F.expr("number div 64").alias("word"), F.expr("shiftleft(1L, number % 64)").alias("bit")))
 
-    kept = counts.join(terms.select("lang", "term", "all"), ["lang", "term"])
     languages = terms.groupBy("lang").agg(F.sum("all").alias("lang_total"), F.count("*").alias("terms"))
-    totals = kept.groupBy(*GROUP).agg(F.sum("n").alias("total"))
+    totals = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
     groups = texts.select(*GROUP).distinct().join(totals, GROUP, "left").join(languages, "lang", "left")
     groups = staged(groups.select(*GROUP, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total", "lang_total", "terms"))))
 
     pairs = source_distances(staged(count_bitmaps(counts, terms, groups)), groups)
-    above = kept.join(groups, GROUP).select(*GROUP, F.col("term").alias("item"), (share("n", "total", "terms") - share("`all`", "lang_total", "terms")).alias("value"))
+    above = counts.join(common, ["lang", "term"]).join(groups, GROUP).select(*GROUP, F.col("term").alias("item"), (share("n", "total", "terms") - share("`all`", "lang_total", "terms")).alias("value"))
     order = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
     ranked = [part.select(*GROUP, F.lit(name).alias("part"), "item", "value", F.row_number().over(order).alias("rank")) for name, part in (("pair", pairs), ("term", above.where("value > 0")))]
     return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top))

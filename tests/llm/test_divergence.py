@@ -44,7 +44,7 @@ def made_up(n):
     yield None, "none", "b"
 
 
-@pytest.mark.parametrize("numbered, held", [(1 << 16, 1 << 19), (40, 20)])
+@pytest.mark.parametrize("numbered, held", [(1 << 12, 1 << 19), (40, 20)])
 def test_distances_and_terms_equal_plain_counting(spark, monkeypatch, numbered, held):
     monkeypatch.setattr(divergence, "NUMBERED_TERMS", numbered)
     monkeypatch.setattr(divergence, "HELD_TERMS", held)
