@@ -6,12 +6,14 @@ work per key: windows and aggregations partitioned by key, joins on key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.dedup import first_per_key, latest_per_key
 from ..session import read_source
 from ..sources.members import archives_by_date
-from .warehouse import Warehouse, flagged_rows, good, key_column, key_field_column, warehouse_for
+from .warehouse import Warehouse, good, warehouse_for
 
 
 def firsts_per_export(wh: Warehouse, table: str) -> DataFrame:
@@ -104,28 +106,20 @@ def unit_version_history(spark: SparkSession, data_dir: str, table: str = "Einhe
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys occurring more than once within one export (good rows of keyed tables):
-    occurrences, distinct versions (distinct field contents) and the member of the
-    first occurrence in load order.  One aggregation over all tables at once, on
-    the staged rows, with map-side partial aggregation per (export, table, key)."""
+    occurrences, distinct versions (rows that differ in a typed value) and the member of the
+    first occurrence in load order, with map-side partial aggregation per (export, key)."""
     wh = warehouse_for(spark, data_dir)
-    raw = wh.raw().where(F.col("row").isNotNull() & F.col("member_ok"))
-    rows = raw.join(flagged_rows(wh), ["table", "archive", "member", "row"], "left_anti")
-    key_field = key_field_column(wh.registry)
-    keyed = rows.where(key_field.isNotNull()).select(
-        "archive",
-        "table",
-        key_column(wh.registry).alias("key"),
-        F.xxhash64(F.array_sort(F.map_entries("fields"))).alias("_h"),
-        "member",
-        "member_ord",
-        "row",
-    )
-    agg = keyed.groupBy("archive", "table", "key").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("_h").alias("distinct_versions"),
-        F.min_by("member", F.struct("member_ord", "row")).alias("first_member"),
-    )
-    return agg.where(F.col("occurrences") > 1)
+
+    def repeated(spec):
+        rows = good(wh, spec.element).withColumn("_h", _row_hash(spec)).groupBy("archive", F.col(spec.primary_key).cast("string").alias("key"))
+        counts = rows.agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.count_distinct("_h").alias("distinct_versions"),
+            F.min_by("member", F.struct("member_ord", "row")).alias("first_member"),
+        )
+        return counts.where(F.col("occurrences") > 1).select("archive", F.lit(spec.element).alias("table"), "key", "occurrences", "distinct_versions", "first_member")
+
+    return reduce(DataFrame.unionByName, [repeated(s) for s in wh.registry.keyed()])
 
 
 def current_grid_operator(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.casts import boolean_sql, date_sql, datetime_sql, floating_sql, integer_long_sql
-from ..operators.conform import PROVENANCE, typed_rows, table_rows
+from ..operators.conform import PROVENANCE, table_rows
 from ..operators.dedup import first_per_key, insert_ignore
 from ..operators.validate import envelope_findings, field_findings, field_values, typed_field_values
 from ..session import read_registry, read_source
 from ..sources import members as M
 from ..sources.census import ars_to_ags as ars_to_ags_expr, census_constraints, census_csv_scan as census_scan
-from .warehouse import DEFAULT_THREADS, Warehouse, good, typed, warehouse_for
+from .warehouse import DEFAULT_THREADS, Warehouse, good, warehouse_for
 
 FINDING_OUT = ("archive", "member", "row", "kind", "field", "value")
 
@@ -109,7 +109,7 @@ def archive_scan(spark: SparkSession, data_dir: str, archive: str | None = None)
 def typed_frames(wh: Warehouse, archive: str) -> dict[str, DataFrame]:
     """Typed rows (spec columns, provenance and ``_bad``) of every table of one export."""
     return {
-        s.element: typed(wh, s.element).where(F.col("archive") == archive) for s in wh.registry
+        s.element: wh.typed(s.element).where(F.col("archive") == archive) for s in wh.registry
     }
 
 

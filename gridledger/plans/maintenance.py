@@ -6,13 +6,15 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..session import new_run_dir, path_exists, read_registry, read_source
+from ..session import new_run_dir, read_registry, read_source
 from ..sources.census import CENSUS_SCHEMA, CENSUS_TABLE
 from ..sources.members import archives_by_date, load_order as member_load_order
 from ..spec import Registry, spark_type_name
-from .warehouse import DEFAULT_THREADS, Warehouse, load_warehouse, shared_warehouse_root, stored_counts, warehouse_for
+from .warehouse import (
+    DEFAULT_THREADS, Warehouse, create_tables, load_warehouse, publish, shared_warehouse_root, stored_counts, warehouse_for,
+)
 
 
 # -- loads -----------------------------------------------------------------------
@@ -25,7 +27,7 @@ def load_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     it, so later queries read its tables; otherwise a new folder is loaded."""
     registry = read_registry(spark, data_dir)
     shared = shared_warehouse_root(spark, data_dir)
-    root = shared if not path_exists(spark, f"{shared}/tables") else new_run_dir(spark, "load")
+    root = shared if not Warehouse(spark, shared, registry).is_complete() else new_run_dir(spark, "load")
     wh = load_warehouse(
         spark,
         read_source(spark, data_dir, "export_members"),
@@ -59,23 +61,18 @@ def resumable_load(
     census_flat: DataFrame | None = None,
     stop_after: int | None = None,
 ) -> Warehouse:
-    """Load members not yet committed, in load order, and record them as committed.
-
-    ``stop_after`` processes only the first n pending members (an interrupted run).
-    Keyed tables are protected by insert-ignore and the keyless table by its row
-    provenance, so a member that was written but not yet recorded is harmless."""
-    log_path = f"{root}/_committed"
-    committed = spark.read.parquet(log_path).select("archive", "member") if path_exists(spark, log_path) else None
-    order = member_load_order(members, registry)
-    pending = order if committed is None else order.join(committed, ["archive", "member"], "left_anti")
+    """Load the members that no finished load has read yet; the others are not parsed again.
+
+    ``stop_after`` loads only the first n of them in load order (a run that stops early).
+    Rows count as stored once their whole load is published, so nothing of an interrupted
+    load is ever seen or kept."""
     if stop_after is not None:
-        rank = F.row_number().over(Window.orderBy("load_pos"))
-        pending = pending.withColumn("_n", rank).where(F.col("_n") <= stop_after).drop("_n")
-    pending = pending.select("archive", "member").checkpoint(eager=True)
-    batch = members.join(pending, ["archive", "member"], "left_semi")
-    wh = load_warehouse(spark, batch, registry, root, census_flat=census_flat)
-    pending.write.mode("append").parquet(log_path)
-    return wh
+        wh = Warehouse(spark, root, registry)
+        key = ["archive", "member"]
+        pending = members.join(wh.members().select(*key), key, "left_anti") if wh.loads() else members
+        first = member_load_order(pending, registry).where(F.col("load_pos") <= stop_after)
+        members = pending.join(first.select(*key), key, "left_semi")
+    return load_warehouse(spark, members, registry, root, census_flat=census_flat, skip_loaded=True)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
@@ -104,29 +101,30 @@ def table_columns(registry: Registry, spark: SparkSession) -> DataFrame:
 
 
 def register_catalog(wh: Warehouse, database: str) -> None:
-    """Register the warehouse tables as external Parquet tables in the session
-    catalog, with the key recorded as a table property."""
+    """Register the warehouse tables in the session catalog: as external Parquet tables with
+    the key as a table property, or, where several loads have added to one, as views."""
     spark = wh.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/catalog'")
     for t in wh.registry:
+        paths = wh.table_paths(t.element)
+        if len(paths) > 1:
+            names = ", ".join(f"`{f.name}`" for f in t.fields)
+            parts = " UNION ALL ".join(f"SELECT {names} FROM parquet.`{p}`" for p in paths)
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{t.element}` AS {parts}")
+            continue
         cols = ", ".join(f"`{f.name}` {spark_type_name(f.xsd)}" for f in t.fields)
         props = f"TBLPROPERTIES ('primary_key' = '{t.primary_key}')" if t.primary_key else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.element}` ({cols}) USING parquet "
-            f"LOCATION '{wh.table_path(t.element)}' {props}"
-        )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.element}` ({cols}) USING parquet LOCATION '{paths[0]}' {props}")
 
 
 def create_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every registry table (twice, to show it is idempotent) in a new
     warehouse and catalog database; returns the created columns and types."""
-    from .warehouse import create_tables
-
     registry = read_registry(spark, data_dir)
     wh = Warehouse(spark, new_run_dir(spark, "create"), registry)
     database = f"gridledger_{uuid.uuid4().hex[:8]}"
     for _ in range(2):
-        create_tables(wh)
+        wh = create_tables(wh)
         register_catalog(wh, database)
     created = spark.catalog.listTables(database)
     if len(created) != len(registry):
@@ -135,7 +133,8 @@ def create_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _database(wh: Warehouse) -> str:
-    return "gridledger_" + wh.root.rstrip("/").rsplit("-", 1)[-1][:16]
+    """A catalog database for the present state of the warehouse; each publication gives a new one."""
+    return f"gridledger_{wh.root.rstrip('/').rsplit('-', 1)[-1][:16]}_{wh.published()[-1].number}"
 
 
 def analyze_tables(spark: SparkSession, data_dir: str, table: str = "EinheitWind") -> DataFrame:
@@ -168,32 +167,39 @@ def multiset_digest(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).alias("digest"))
 
 
-def compact_tables(spark: SparkSession, data_dir: str, files_per_table: int | None = None) -> DataFrame:
-    """Rewrite each stored table into fewer key-ordered files at a new location, then
-    point the catalog table at it (the files being read are never overwritten)."""
-    wh = warehouse_for(spark, data_dir)
-    db = _database(wh)
-    register_catalog(wh, db)
-    target_root = f"{wh.root}/compacted-{uuid.uuid4().hex[:8]}"
+FILE_BYTES = 128 << 20
+
+
+def compacted(wh: Warehouse, file_bytes: int = FILE_BYTES) -> tuple[Warehouse, DataFrame]:
+    """Rewrite each stored table into key-ordered files of about ``file_bytes``, as measured on
+    the present ones, then publish the new files in place of the old.
+
+    Nothing that is being read is overwritten, and a table whose rows don't come out the same
+    isn't published.  Returns the warehouse, which reads the new files, and a report."""
+    spark, run = wh.spark, uuid.uuid4().hex[:12]
 
     def one(spec):
-        src = spark.table(f"`{db}`.`{spec.element}`")
+        src = wh.stored(spec.element)
         before = multiset_digest(src).first()
-        n = files_per_table or max(1, min(spark.sparkContext.defaultParallelism, before["rows"] // 1_000_000 + 1))
-        ordered = src.repartitionByRange(n, spec.primary_key) if spec.primary_key else src.coalesce(n)
+        files = spark.read.format("binaryFile").load(wh.table_paths(spec.element)).select("length")
+        n = max(1, -(-(files.agg(F.sum("length")).first()[0] or 0) // file_bytes))
+        ordered = src.repartition(n)
         if spec.primary_key:
-            ordered = ordered.sortWithinPartitions(spec.primary_key)
-        path = f"{target_root}/{spec.element}"
-        ordered.write.mode("errorifexists").parquet(path)
+            ordered = src.repartitionByRange(n, spec.primary_key).sortWithinPartitions(spec.primary_key)
+        path = wh.run_path(run, f"tables/{spec.element}")
+        ordered.write.parquet(path)
         after = multiset_digest(spark.read.schema(src.schema).parquet(path)).first()
-        same = before["rows"] == after["rows"] and before["digest"] == after["digest"]
-        if same:
-            spark.sql(f"ALTER TABLE `{db}`.`{spec.element}` SET LOCATION '{path}'")
-        return (spec.element, before["rows"], after["rows"], same)
+        return (spec.element, before["rows"], after["rows"], before == after)
 
     with ThreadPoolExecutor(DEFAULT_THREADS) as pool:
-        rows = list(pool.map(one, list(wh.registry)))
-    return spark.createDataFrame(rows, "table string, rows_before bigint, rows_after bigint, same_contents boolean")
+        rows = list(pool.map(one, [s for s in wh.registry if wh.table_paths(s.element)]))
+    report = spark.createDataFrame(rows, "table string, rows_before bigint, rows_after bigint, same_contents boolean")
+    return publish(wh, run, "compaction", [t for t, _, _, same in rows if same], replaces=True), report
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the tables of the shared warehouse; all later jobs read the new files."""
+    return compacted(warehouse_for(spark, data_dir))[1]
 
 
 # -- portable types and exports ------------------------------------------------------

@@ -21,6 +21,15 @@ def read_members(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def as_members(members: DataFrame) -> DataFrame:
+    """``members`` with the columns that members of ZIP archives have beside the usual ones:
+    the archive's place among those of the same date, and how the content is packed."""
+    absent = {"archive_ord": "bigint", "method": "int", "crc": "bigint"}
+    return members.withColumns(
+        {c: F.lit(0 if c == "archive_ord" else None).cast(t) for c, t in absent.items() if c not in members.columns}
+    )
+
+
 def archive_order(members: DataFrame) -> DataFrame:
     """One row per archive with ``archive_ord``: 1 for the earliest export date.
 
@@ -65,9 +74,9 @@ def route_column(registry: Registry, member: Column | None = None) -> Column:
 
 def route_members(members: DataFrame, registry: Registry, keep_content: bool = False) -> DataFrame:
     """Adds ``table`` and ``table_ord`` to each member (NULL when no spec matches)."""
-    cols = list(META_COLUMNS) + (["content"] if keep_content else [])
+    cols = list(META_COLUMNS) + (["archive_ord", "method", "crc", "content"] if keep_content else [])
     return (
-        members.select(*cols)
+        (as_members(members) if keep_content else members).select(*cols)
         .withColumn("_route", route_column(registry))
         .select(*cols, F.col("_route.table").alias("table"), F.col("_route.table_ord").alias("table_ord"))
     )

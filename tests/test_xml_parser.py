@@ -1,6 +1,18 @@
 """Parser rules on hand-written member documents (all XML below is made up for the test)."""
 
-from gridledger.sources.xmlscan import parse_member
+import datetime as dt
+import random
+import tracemalloc
+import uuid
+import zlib
+
+import pytest
+from pyspark.sql import functions as F
+
+from gridledger.plans.warehouse import load_warehouse
+from gridledger.session import work_root
+from gridledger.sources.xmlscan import CHUNK, document_parts, document_problem, parse_member, scan_document, unpacked
+from gridledger.spec import FieldSpec, Registry, TableSpec
 
 TYPES = {"Id": "int", "Name": "string", "Ok": "boolean", "Day": "date", "Code": "byte"}
 
@@ -80,3 +92,62 @@ def test_field_named_like_the_row_element():
     types = {"Rolle": "string", "Id": "int"}
     _, ok, _, rows = parse_member(b"<Rollen><Rolle><Id>1</Id><Rolle>x</Rolle></Rolle></Rollen>", "Rollen", "Rolle", types)
     assert ok and rows == [(1, "Rolle", {"Id": "1", "Rolle": "x"}, [])]
+
+
+def deflated(content):
+    pack = zlib.compressobj(9, zlib.DEFLATED, -15)
+    return pack.compress(content) + pack.flush()
+
+
+def test_packed_members_are_read_in_chunks_and_damage_is_found():
+    content = b"<Items>" + b"<Item><Id>1</Id></Item>" * 200_000 + b"</Items>"
+    data, crc = deflated(content), zlib.crc32(content)
+    chunks = list(unpacked(data, 8, crc))
+    assert b"".join(chunks) == content and max(map(len, chunks)) <= CHUNK
+    for broken, method in ((data[:-9], 8), (data[:100] + b"\0\0" + data[102:], 8), (data, 99), (data, -1)):
+        assert document_problem(unpacked(broken, method, crc)) in ("damaged", "malformed")
+    assert document_problem(unpacked(content, 0, crc + 1)) == "damaged"
+
+
+def test_memory_does_not_grow_with_the_member():
+    def peak(n):
+        chunks = lambda: (b"<Items>" if i == 0 else b"</Items>" if i == n else b"<Item><Name>abcdefgh</Name></Item>" * 1000 for i in range(n + 1))
+        tracemalloc.start()
+        assert sum(1 for _ in scan_document(chunks, "Items", "Item", TYPES)) == (n - 1) * 1000 + 1
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(60) < 1.5 * peak(6)
+
+
+# Closing tags that end no row stand in a comment, in CDATA and inside a row of a field with the row's name.
+TRICKY = ["<Item><Name>a</Name></Item>", "<!-- </Item> -->", "<Item><Name><![CDATA[</Item>]]></Name></Item>", "<Item><Item>x</Item><Id>2</Id></Item>", "\n ", "<Item/>"]
+
+
+@pytest.mark.parametrize("codec", ["utf-8", "utf-16"])
+def test_parts_hold_the_rows_of_the_whole(codec):
+    draw = random.Random(1)
+    body = "".join(draw.choice(TRICKY) for _ in range(3000))
+    content = f'<?xml version="1.0" encoding="{codec}"?><!-- é --><Items a="1">{body}</Items>'.encode(codec)
+    parts = list(document_parts([content[i : i + 5000] for i in range(0, len(content), 5000)], "Item", 9000))
+    assert len(parts) > 5
+    rows = [r[1:] for part in parts for r in parse(bytes(part))[3]]
+    assert rows == [r[1:] for r in parse(content)[3]]
+
+
+def test_a_member_split_over_tasks_gives_the_same_rows(spark):
+    registry = Registry((TableSpec("Items", "Item", (FieldSpec("Id", "int"), FieldSpec("Name")), "Id", 1),))
+    big = "<Items>stray" + "".join(f"<Item><Id>{i}</Id><Name>n{i}</Name></Item>" for i in range(2000)) + "</Items>"
+    texts = [big, big[:-3], "<Items><Item><Id>x</Id></Item></Items>"]
+    rows = [("a.zip", dt.date(2024, 1, 6), i, f"Items_{i}.xml", len(t), t.encode()) for i, t in enumerate(texts)]
+    members = spark.createDataFrame(rows, "archive string, export_date date, member_ord bigint, member string, size bigint, content binary")
+
+    def load(part_bytes):
+        wh = load_warehouse(spark, members, registry, f"{work_root(spark)}/test-split-{uuid.uuid4().hex[:8]}", part_bytes=part_bytes)
+        scanned = wh.raw().select("member", "row", "tag", F.to_json("fields"), "part").collect()
+        results = [{tuple(r) for r in df.collect()} for df in (wh.stored("Item"), wh.findings(), wh.report())]
+        return {tuple(r)[:4] for r in scanned if r.row}, results, {r.part for r in scanned}
+
+    whole, split = load(1 << 30), load(10_000)
+    assert split[:2] == whole[:2] and whole[2] == {0} and len(split[2]) > 5
