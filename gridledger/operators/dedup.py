@@ -40,11 +40,3 @@ def insert_ignore(stored_keys: DataFrame, incoming: DataFrame, key: str) -> Data
     return incoming.where(F.col(key).isNotNull()).join(
         stored_keys.select(key).where(F.col(key).isNotNull()), key, "left_anti"
     )
-
-
-def latest_per_key(rows: DataFrame, key: str, updated: str, order: tuple[str, ...] = ORDER) -> DataFrame:
-    """Per key the row with the greatest ``updated`` (NULL loses), ties to the later row
-    in load order."""
-    return last_per_key(
-        rows, key, [F.col(updated).desc_nulls_last(), *[F.col(c).desc() for c in order]]
-    )

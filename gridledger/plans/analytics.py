@@ -322,33 +322,35 @@ def deleted_units_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+#: References of units: the column, and the start of the names of the tables whose keys it may hold.
+UNIT_REFERENCES = (
+    ("AnlagenbetreiberMastrNummer", "Marktakteur"),
+    ("LokationMaStRNummer", "Lokation"),
+    ("EegMaStRNummer", "AnlageEeg"),
+)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-NULL references from unit tables to operators, locations and subsidy
     plants that have no stored parent (report only, never enforced)."""
     wh = warehouse_for(spark, data_dir)
-    unit_tables = [s for s in wh.registry if s.element.startswith("Einheit") and s.primary_key]
-    parents = {
-        "AnlagenbetreiberMastrNummer": wh.table("Marktakteur").select(F.col("MastrNummer").alias("value")),
-        "LokationMaStRNummer": wh.table("Lokation").select(F.col("MastrNummer").alias("value")),
-        "EegMaStRNummer": _union(
-            [wh.table(s.element).select(F.col(s.primary_key).alias("value")) for s in wh.registry if s.element.startswith("AnlageEeg")]
-        ),
-    }
-    out = []
-    for col, parent in parents.items():
-        children = [
-            wh.table(s.element).where(F.col(col).isNotNull()).select(
-                F.lit(s.element).alias("table"),
-                F.col(s.primary_key).alias("key"),
-                F.lit(col).alias("column"),
-                F.col(col).alias("value"),
-            )
-            for s in unit_tables
-            if col in s.field_names
-        ]
-        if children:
-            out.append(_union(children).join(parent.distinct(), "value", "left_anti").select("table", "key", "column", "value"))
-    return _union(out)
+    return orphans(wh, [s.element for s in wh.registry if s.element.startswith("Einheit") and s.primary_key], UNIT_REFERENCES)
+
+
+def orphans(wh: Warehouse, tables: list[str], references: tuple[tuple[str, str], ...]) -> DataFrame:
+    """References of ``tables`` without a parent.  Each table is read once for all its
+    references, and all of them meet all parents in one join."""
+    children = []
+    for spec in map(wh.spec, tables):
+        named = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c, _ in references if c in spec.field_names]
+        if named:
+            children.append(wh.table(spec.element).select(F.lit(spec.element).alias("table"), F.col(spec.primary_key).cast("string").alias("key"), F.inline(F.array(*named))))
+    parents = [
+        wh.table(s.element).select(F.lit(column).alias("column"), F.col(s.primary_key).cast("string").alias("value"))
+        for column, start in references for s in wh.registry.keyed() if s.element.startswith(start)
+    ]
+    given = _union(children).where(F.col("value").isNotNull())
+    return given.join(_union(parents), ["column", "value"], "left_anti").select("table", "key", "column", "value")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

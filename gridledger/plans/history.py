@@ -6,14 +6,15 @@ work per key: windows and aggregations partitioned by key, joins on key.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..operators.dedup import first_per_key, latest_per_key
-from ..session import read_source
+from ..operators.dedup import last_per_key
+from ..session import new_run_dir, read_source
 from ..sources.members import archives_by_date
-from .warehouse import Warehouse, good, warehouse_for
+from .warehouse import Warehouse, as_stored, good, publish, warehouse_for
 
 
 def firsts_per_export(wh: Warehouse, table: str) -> DataFrame:
@@ -144,15 +145,28 @@ def current_grid_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_latest(wh: Warehouse, table: str, incoming: DataFrame, updated: str = "DatumLetzteAktualisierung") -> Warehouse:
+    """Merge typed rows into a stored table: keys not stored yet are added, and a stored row gives
+    way to one with a later update time (NULL loses; ties go to the later row in load order).
+    The merged table is published in place of the stored one; merging the same rows again
+    changes nothing."""
+    spec, run = wh.spec(table), uuid.uuid4().hex[:12]
+    stored = wh.stored(table)
+    order = [F.col(updated).desc_nulls_last(), *(F.desc(c) for c in ("_export_date", "_archive_ord", "_archive", "_member_ord", "_row"))]
+    merged = last_per_key(stored.unionByName(as_stored(incoming.where(~F.col("_bad")), spec)), spec.primary_key, order)
+    merged.write.parquet(wh.run_path(run, f"tables/{table}"))
+    return publish(wh, run, "merge", [table], replaces=True)
+
+
 def upsert_latest_export(spark: SparkSession, data_dir: str, table: str = "EinheitWind") -> DataFrame:
-    """Latest-wins merge: per key the good row with the greatest update time (NULL
-    loses; ties to the later row in load order).  Applying the same export again
-    selects the same rows, so the merge is idempotent."""
-    wh = warehouse_for(spark, data_dir)
-    key = wh.spec(table).primary_key
-    rows = good(wh, table)
-    merged = latest_per_key(rows, key, "DatumLetzteAktualisierung")
-    return merged.select(
-        key, "DatumLetzteAktualisierung", "Bruttoleistung", "EinheitBetriebsstatus",
-        F.col("export_date").alias("source_export"),
+    """Merge one export after the other into a stored table, so that each key ends with its most
+    recently updated row, and return where each came from."""
+    shared = warehouse_for(spark, data_dir)
+    rows = shared.typed(table)
+    wh = Warehouse(spark, new_run_dir(spark, "merge"), shared.registry.subset([table]))
+    for archive in archives_by_date(read_source(spark, data_dir, "export_members")):
+        wh = merge_latest(wh, table, rows.where(F.col("archive") == archive))
+    return wh.stored(table).select(
+        shared.spec(table).primary_key, "DatumLetzteAktualisierung", "Bruttoleistung", "EinheitBetriebsstatus",
+        F.col("_export_date").alias("source_export"),
     )

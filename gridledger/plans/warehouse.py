@@ -6,7 +6,7 @@ Layout of a warehouse folder (all Parquet):
 ``runs/<id>/typed/<T>``        the same rows typed, each with all that is wrong with it
 ``runs/<id>/findings``         every check result (envelope, fields, casts, NULL keys)
 ``runs/<id>/tables/<T>``       the rows that the load adds to the stored table: spec columns
-                               and provenance (_archive_ord, _archive, _export_date, _member, _row)
+                               and provenance (_archive, _member, _row and their order)
 ``runs/<id>/reports/*``        members read, faults of archives, coverage findings, bad census rows, the per-table
                                load report, column statistics
 ``_published``                 the tables that each finished run adds to or replaces
@@ -56,7 +56,8 @@ LOG_SCHEMA = (
     "has_parts boolean, finished timestamp"
 )
 STORED_PROVENANCE = {
-    "_archive_ord": "archive_ord", "_archive": "archive", "_export_date": "export_date", "_member": "member", "_row": "row",
+    "_archive_ord": "archive_ord", "_archive": "archive", "_export_date": "export_date",
+    "_member_ord": "member_ord", "_member": "member", "_row": "row",
 }
 MEMBER_KEY = ["archive_ord", "archive", "member_ord"]
 DEFAULT_THREADS = 16
@@ -142,9 +143,9 @@ class Warehouse:
         return self._table(element, CENSUS_SCHEMA if element == CENSUS_TABLE else self.spec(element).schema())
 
     def stored(self, element: str) -> DataFrame:
-        """A stored table with its provenance columns (_archive_ord, _archive, _export_date, _member, _row)."""
+        """A stored table with its provenance columns (``STORED_PROVENANCE``)."""
         schema = self.spec(element).schema()
-        for name, t in zip(STORED_PROVENANCE, (T.LongType(), T.StringType(), T.DateType(), T.StringType(), T.LongType())):
+        for name, t in zip(STORED_PROVENANCE, (T.LongType(), T.StringType(), T.DateType(), T.LongType(), T.StringType(), T.LongType())):
             schema = schema.add(name, t)
         return self._table(element, schema)
 

@@ -6,7 +6,10 @@ import uuid
 
 import pytest
 
-from gridledger.plans.history import duplicate_key_report, export_diff, unit_version_history
+from pyspark.sql import functions as F
+
+from gridledger.plans.history import duplicate_key_report, export_diff, merge_latest, unit_version_history
+from gridledger.plans.warehouse import Warehouse, warehouse_for
 from gridledger.session import work_root
 
 D1, D2, D3 = dt.date(2024, 1, 6), dt.date(2024, 4, 6), dt.date(2024, 7, 6)
@@ -140,3 +143,26 @@ def test_duplicate_key_report_matches_walk(spark, data_dir):
     assert got == brute
     # The bad copy of U6 is not a duplicate; U3's two copies differ, U4's are equal.
     assert not any(g[2] == "U6" for g in got)
+
+
+def test_merge_keeps_the_latest_update_and_repeats_change_nothing(spark, data_dir):
+    rank = lambda r: (r[1][2], r[0])
+    rows, best = [], {}
+    for n, (archive, (date, parts)) in enumerate(EXPORTS.items()):
+        for i, part in enumerate(parts):
+            rows += [((n, i, j), r, date) for j, r in enumerate(part) if r[1] != "x"]
+    for at, r, date in rows:
+        if r[0] not in best or rank((at, r)) > rank(best[r[0]][:2]):
+            best[r[0]] = (at, r, date)
+    got = {r.EinheitMastrNummer: (r.Bruttoleistung, r._export_date) for r in merged(spark, data_dir, 1).collect()}
+    assert got == {k: (r[1] and float(r[1]), date) for k, (_, r, date) in best.items()}
+    assert {tuple(r) for r in merged(spark, data_dir, 2).collect()} == {tuple(r) for r in merged(spark, data_dir, 1).collect()}
+
+
+def merged(spark, data_dir, times):
+    loaded = warehouse_for(spark, data_dir)
+    wh = Warehouse(spark, f"{work_root(spark)}/test-merge-{uuid.uuid4().hex[:8]}", loaded.registry)
+    for archive in EXPORTS:
+        for _ in range(times):
+            wh = merge_latest(wh, "Unit", loaded.typed("Unit").where(F.col("archive") == archive))
+    return wh.stored("Unit")
