@@ -209,3 +209,15 @@ def test_empty_tables(documents):
     for run in (simhash.near_duplicate_groups, repeats.without_repeats, line_dedup.line_classes, line_dedup.without_repeated_lines):
         assert run(none).count() == 0
     assert sharding.shuffled(none, F.lit(1)).count() == 0
+
+
+def test_scores_of_long_texts_do_not_depend_on_arrow_batches(spark, documents, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 50_000)
+    docs = documents([*ODD, *((i, prose(i % 50, 1500)) for i in range(150))]).coalesce(1)
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, counts = spark.conf.get(name), []
+    for limit in ("20000", "64m"):
+        spark.conf.set(name, limit)
+        counts.append({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()})
+    spark.conf.set(name, before)
+    assert counts[0] == counts[1] and len(counts[0]) > 150
