@@ -60,7 +60,8 @@ STORED_PROVENANCE = {
     "_member_ord": "member_ord", "_member": "member", "_row": "row",
 }
 MEMBER_KEY = ["archive_ord", "archive", "member_ord"]
-DEFAULT_THREADS = 16
+#: Tables planned at the same time; wide ones take much of the driver's memory.
+DEFAULT_THREADS = 6
 
 
 @dataclass
