@@ -29,9 +29,12 @@ def document_lines(docs: DataFrame, ids: list[str] = ["doc_id"]) -> DataFrame:
 
 
 def _letters(line: Column) -> Column:
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in COUNTED]
-    rest = F.length(line) - sum(counts, F.lit(0))
-    return sum((F.shiftleft(F.pmod(n, F.lit(32)).cast("long"), 5 * i) for i, n in enumerate([*counts, rest])), F.lit(0).cast("long"))
+    counts = []
+    for letter in COUNTED:  # each letter leaves a shorter line to the next one
+        rest = F.replace(line, F.lit(letter), F.lit(""))
+        counts.append(F.octet_length(line) - F.octet_length(rest))
+        line = rest
+    return sum((F.shiftleft(F.pmod(n, F.lit(32)).cast("long"), 5 * i) for i, n in enumerate([*counts, F.length(line)])), F.lit(0).cast("long"))
 
 
 def _signature(segment: int, length: Column, start: Column, size: Column) -> Column:
