@@ -8,6 +8,8 @@ of diagonals, bands that reach this bound are kept, and a banded alignment verif
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, insort
 from math import ceil
 
 import numpy as np
@@ -27,6 +29,10 @@ EDIT_RATE = 0.06
 PART_BYTES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
+#: Numbers for the bands of each item.
+_BANDS = 1 << 40
+#: Shared q-grams that are counted at once, which bounds memory for texts that repeat themselves.
+_COUNTED_AT_ONCE = 1 << 20
 #: Lower case for A-Z, and one kind of white space.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -95,21 +101,26 @@ class Benchmark:
     """Q-gram index over folded items."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
+        items = [(i, t) for i, t in items if t.strip()]
         self.ids = [i for i, _ in items]
         self.texts = [_FOLD[np.frombuffer(t, np.uint8)] for _, t in items]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = np.array([edit_budget(n) for n in self.sizes], np.int64)
         self.needed = self.sizes + 1 - Q * (self.edits + 1)
         grams = [_grams(t) for t in self.texts]
-        values = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        # A q-gram that repeats at consecutive places, as in a ruled line, is one entry.
+        firsts = [np.flatnonzero(np.append(True, g[1:] != g[:-1])[: len(g)]) for g in grams]
+        lengths = [np.diff(np.append(f, len(g))) for f, g in zip(firsts, grams)]
+        values = np.concatenate([*(g[f] for g, f in zip(grams, firsts)), np.zeros(0, np.uint64)])
         order = np.argsort(values, kind="stable")
         self.values = values[order]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(f) for f in firsts])[order]
+        self.place = np.concatenate([*firsts, np.zeros(0, np.int64)])[order]
+        self.length = np.concatenate([*lengths, np.zeros(0, np.int64)])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[values >> np.uint64(64 - _FILTER_BITS)] = True
         self.least = max(1, int(self.needed[self.sizes >= Q].min(initial=1 << 30)))
-        self.short = [k for k, n in enumerate(self.sizes) if 0 < n < Q]
+        self.short = [(k, _whole_words(self.texts[k].tobytes())) for k, n in enumerate(self.sizes) if n < Q]
 
     def matches(self, text: bytes) -> list[tuple[int, int, int, int]]:
         """``(item_id, start, end, edits)`` of the items found in ``text``, in byte offsets."""
@@ -117,9 +128,8 @@ class Benchmark:
         found = []
         if self.short:
             raw = folded.tobytes()
-            for k in self.short:
-                if (at := raw.find(self.texts[k].tobytes())) >= 0:
-                    found.append((self.ids[k], at, at + len(self.texts[k]), 0))
+            for k, pattern in self.short:
+                found += [(self.ids[k], m.start(), m.start() + len(self.texts[k]), 0) for m in pattern.finditer(raw)]
         grams = _grams(folded)
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)]) if len(self.values) else grams
         if len(at) < self.least:
@@ -128,25 +138,66 @@ class Benchmark:
         counts = last - first
         if np.count_nonzero(counts) < self.least:
             return found
-        entry = np.repeat(first - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-        item = self.item[entry]
-        diagonal = np.repeat(at, counts) - self.place[entry]
-        # Band b of an item covers the diagonals from b * step to (b + 2) * step, of which
-        # any run of up to e + 1 diagonals lies in one band.
-        step = self.edits[item] + 1
-        band = diagonal // step
-        base = int(1 << 40)
-        key = np.concatenate([item * base + band + (base >> 1), item * base + band - 1 + (base >> 1)])
-        keys, hits = np.unique(key, return_counts=True)
-        items, bands = keys // base, keys % base - (base >> 1)
-        enough = hits >= self.needed[items]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        ends, keys, hits = np.cumsum(counts), [], []
+        done = 0
+        while done < len(at):
+            upto = max(done + 1, int(np.searchsorted(ends, ends[done] - counts[done] + _COUNTED_AT_ONCE // 8, "right")))
+            for k, n in self._bands(at[done:upto], first[done:upto], counts[done:upto]):
+                keys.append(k)
+                hits.append(n)
+            done = upto
+        bands, which = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(which, np.concatenate(hits))
+        items, bands = bands // _BANDS, bands % _BANDS - _BANDS // 2
+        enough = total >= self.needed[items]
+        places: dict[int, list[tuple[int, int, int]]] = {}
         for k, b in zip(items[enough].tolist(), bands[enough].tolist()):
-            e = int(self.edits[k])
-            place = banded_alignment(self.texts[k], folded, b * (e + 1) - e, (b + 2) * (e + 1) + e, e)
-            if place and place < best.get((k, place[2] // len(self.texts[k])), (1 << 30,)):
-                best[k, place[2] // len(self.texts[k])] = place
-        return found + [(self.ids[k], s, t, e) for (k, _), (e, s, t) in sorted(best.items())]
+            e, n, own = int(self.edits[k]), int(self.sizes[k]), places.setdefault(k, [])
+            low, high = b * (e + 1) - e, (b + 2) * (e + 1) + e
+            if own and own[-1][0] == 0 and own[-1][1] <= low and high < own[-1][1] + n / 2:
+                continue  # only the exact occurrence found last, or worse ones over it
+            base = max(0, low)
+            if place := banded_alignment(self.texts[k], folded[base : max(0, high + n)], low - base, high - base, e):
+                own.append((place[0], place[1] + base, place[2] + base))
+        return found + [(self.ids[k], s, t, e) for k, own in places.items() for e, s, t in _separate(own, int(self.sizes[k]))]
+
+    def _bands(self, at: np.ndarray, first: np.ndarray, counts: np.ndarray):
+        """Numbers of the bands of diagonals that q-grams at the places ``at`` fall into, with how many do.
+
+        Band b of an item covers the diagonals from b * step to (b + 2) * step, of which any run of up
+        to e + 1 diagonals lies in one band.
+        """
+        entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        item, high = self.item[entry], np.repeat(at, counts) - self.place[entry]
+        step = self.edits[item] + 1
+        lowest = (high - self.length[entry] + 1) // step - 1
+        wide = high // step - lowest + 1
+        ends, done = np.cumsum(wide), 0
+        while done < len(wide):
+            upto = max(done + 1, int(np.searchsorted(ends, ends[done] - wide[done] + _COUNTED_AT_ONCE, "right")))
+            n = wide[done:upto]
+            band = np.repeat(item[done:upto] * _BANDS + _BANDS // 2 + lowest[done:upto] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield np.unique(band, return_counts=True)
+            done = upto
+
+
+def _whole_words(item: bytes) -> re.Pattern:
+    """Finds a short item where no word goes on at either end of it."""
+    letter = rb"[0-9a-z\x80-\xff]"
+    before = rb"(?<!%b)" % letter if re.match(letter, item) else b""
+    after = rb"(?!%b)" % letter if re.match(letter, item[-1:]) else b""
+    return re.compile(before + b"(?=" + re.escape(item) + after + b")")
+
+
+def _separate(places: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int]]:
+    """One place for each occurrence: of those that start within half an item, the one of fewest edits."""
+    starts, kept = [], []
+    for edits, start, end in sorted(set(places)):
+        at = bisect_left(starts, start)
+        if all(abs(start - other) >= size / 2 for other in starts[max(0, at - 1) : at + 1]):
+            insort(starts, start)
+            kept.append((edits, start, end))
+    return kept
 
 
 MATCHES = "doc_id long, item_id long, start long, end long, edits int"
@@ -156,9 +207,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, start, end, edits)`` for every benchmark text found in a document.
 
     Letter case A-Z and the kind of white space make no difference; ``start`` and ``end`` are
-    offsets in the text's UTF-8 bytes.  Null and empty texts, of either table, match nothing;
-    repeated benchmark texts match once each.  Items under ``Q`` bytes are found by exact
-    search, and at their first place only.
+    offsets in the text's UTF-8 bytes.  Null and blank texts, of either table, match nothing.
+    Repeated benchmark texts match once each.  Items under ``Q`` bytes match whole words without
+    edits.  Of matches that start within half an item of each other, the one of fewest edits counts.
     """
     items = benchmark.where("text is not null and text <> ''").select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

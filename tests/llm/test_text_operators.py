@@ -92,6 +92,60 @@ def test_benchmark_passages_with_edits(spark, documents):
     assert {r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()} == {3, 90, 91, 92, 93, 94}
 
 
+def edited(text, n, draw):
+    """``text`` with ``n`` replaced, missing or extra bytes."""
+    for _ in range(n):
+        at = draw.randrange(1, len(text) - 1)
+        text = text[:at] + draw.choice([b"", b"#", b"#" + text[at : at + 1]]) + text[at + 1 :]
+    return text
+
+
+def fewest_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` nearest to it."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        row, above = [i], row
+        for j, y in enumerate(text, 1):
+            row.append(min(above[j - 1] + (x != y), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_every_occurrence_of_an_item_is_found():
+    draw = random.Random(24)
+    for seed in range(60):
+        item = prose(seed, 12).encode()[: draw.choice([12, 25, 40, 90])].strip()
+        index = decontamination.Benchmark([(1, item)])
+        budget = decontamination.edit_budget(len(item))
+        parts, starts = [], []
+        for _ in range(draw.randint(1, 4)):
+            parts.append(b"|" * draw.randint(1, 9))
+            starts.append(sum(map(len, parts)))
+            parts.append(edited(item, draw.randint(0, budget), draw))
+        found = sorted(start for _, start, _, _ in index.matches(b"".join(parts) + b"|"))
+        assert len(found) == len(starts) and all(abs(a - b) <= budget for a, b in zip(found, starts))
+        text = edited(item, draw.randint(0, 2 * budget + 2), draw)
+        fewest = fewest_edits(item, text)
+        assert [m[3] for m in index.matches(text)] == [fewest] * (fewest <= budget)
+
+
+def test_short_items_match_whole_words():
+    index = decontamination.Benchmark([(1, b"no"), (2, b" \n "), (3, b"-")])
+    assert index.matches("I know. No, não; no-no".encode()) == [(1, 8, 10, 0), (1, 18, 20, 0), (1, 21, 23, 0), (3, 20, 21, 0)]
+
+
+def test_ruled_lines_take_bounded_memory():
+    import tracemalloc
+
+    index = decontamination.Benchmark([(1, b"-" * 400), (2, prose(25, 60).encode())])
+    tracemalloc.start()
+    found = index.matches(b"-" * 1_000_000)
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+    starts = [m[1] for m in found]
+    assert starts[0] == 0 and starts[-1] > 999_200 and {m[3] for m in found} == {0}
+    assert all(200 <= b - a < 400 for a, b in zip(starts, starts[1:]))
+
+
 def test_lines_within_two_edits_are_linked(documents):
     line = prose(30, 20)
     variants = [line, line[:10] + "#" + line[11:], line + "ab", line[:5] + line[7:], "##" + line[3:], prose(31, 20)]
