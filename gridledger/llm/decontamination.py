@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .._shipping import ship_by_value
-from .storage import read_table
+from .storage import read_table, unused_name
 
 ship_by_value(__name__)
 
@@ -245,6 +245,7 @@ def contaminated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark text."""
     # Ids may be missing or repeated, but equal texts hold the same passages.
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    found = benchmark_matches(keyed.select(F.col("_text").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text")).distinct()
-    return keyed.join(found, "_text", "left_anti").select(docs.columns)
+    key = unused_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    found = benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(found, key, "left_anti").drop(key).select(*(f"`{c}`" for c in docs.columns))

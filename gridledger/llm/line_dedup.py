@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .components import connected_components
-from .storage import read_table, staged
+from .storage import read_table, staged, unused_name
 
 MAX_EDITS = 2
 #: Two edits make another word of a short line, so text is only removed for an edited repeat that has
@@ -116,13 +116,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     whole copies stay copies and are left to the search for near duplicates.  Only documents of which
     no line stays are left out: all their text stands in others.  Blank documents stay.
     """
-    copies = docs.withColumn("_copy", F.xxhash64("text"))
-    stays = (F.col("first._copy") == F.col("_copy")) & (F.col("first.line_no") == F.col("line_no"))
-    places = _placed(copies, ["doc_id", "_copy"], MAX_EDITS, CHARS_PER_EDIT).select(F.col("_copy").alias("_of"), "line_no", stays.alias("stays"))
-    marked = places.groupBy("_of").agg(F.collect_set(F.when(~F.col("stays"), F.col("line_no"))).alias("_dropped"), F.max("stays").alias("_some"))
-    joined = copies.join(marked.where(F.size("_dropped") > 0), F.col("_copy") == F.col("_of"), "left").where("_of is null or _some")
-    numbers = F.map_from_arrays("_dropped", "_dropped")
+    copies = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    stays = (F.col("first.copy") == F.col("copy")) & (F.col("first.line_no") == F.col("line_no"))
+    places = _placed(copies, ["doc_id", "copy"], MAX_EDITS, CHARS_PER_EDIT).select("copy", "line_no", stays.alias("stays"))
+    marked = places.groupBy("copy").agg(F.collect_set(F.when(~F.col("stays"), F.col("line_no"))).alias("dropped"), F.max("stays").alias("some"))
+    copy, lines = unused_name(docs, "copy"), unused_name(docs, "lines")
+    marked = marked.where(F.size("dropped") > 0).select(F.col("copy").alias(copy), F.struct("dropped", "some").alias(lines))
+    joined = docs.withColumn(copy, F.xxhash64("text")).join(marked, copy, "left").where(f"{lines} is null or {lines}.some")
+    numbers = F.map_from_arrays(f"{lines}.dropped", f"{lines}.dropped")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.map_contains_key(numbers, i)), "\n")
-    text = F.when(F.col("_of").isNull(), F.col("text")).otherwise(kept)
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(kept)
     columns = [F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars") if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
     return joined.withColumn("text", text).select(*columns)

@@ -202,11 +202,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = texts.select(F.unhex(F.md5("text")).alias("text_key"), "text")
     runs = repeated_runs(texts.where(F.octet_length("text") >= LENGTH))
     runs = runs.groupBy("text_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    rest = [f"`{c}`" for c in docs.columns if c not in ("text", "kept", "n_removed", "n_spans")]
-    whole = docs.select(*rest, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"))
-    joined = whole.withColumn("text_key", F.unhex(F.md5("_text"))).join(runs, "text_key", "left").select(*rest, "_text", "runs")
-    fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[:-2]), "kept binary, n_removed long, n_spans long"])
-    return joined.mapInArrow(_scan_cuts, fields)
+    rest = [c for c in docs.columns if c not in ("text", "kept", "n_removed", "n_spans")]
+    numbered = [f"c{i}" for i in range(len(rest))]  # plain names, which clash with none used here
+    whole = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(rest, numbered)), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    joined = whole.withColumn("text_key", F.unhex(F.md5("text"))).join(runs, "text_key", "left").select(*numbered, "text", "runs")
+    fields = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields[:-2]), "kept binary, n_removed long, n_spans long"])
+    return joined.mapInArrow(_scan_cuts, fields).toDF(*rest, "kept", "n_removed", "n_spans")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from .storage import read_table, staged
+from .storage import read_table, staged, unused_name
 
 SHARDS = 24
 SEED = 17
@@ -18,8 +18,9 @@ RECORD_BYTES = 8
 BROADCAST_BUCKETS = 1 << 19
 
 
-def shuffled(records: DataFrame, size: F.Column, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """All of ``records`` in random order: column ``_position`` counts from 0 without gaps.
+def shuffled(records: DataFrame, size: F.Column, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES, position: str = "_position") -> DataFrame:
+    """All of ``records`` in random order: column ``position``, which must be new to them, counts from 0
+    without gaps.  An empty table gives an empty result.
 
     First pass: a seeded hash scatters the records uniformly over buckets of about
     ``bucket_bytes``, however often a value or a whole record repeats.  Second pass: each
@@ -39,14 +40,15 @@ def shuffled(records: DataFrame, size: F.Column, seed: int = SEED, bucket_bytes:
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
     placed = written.join(F.broadcast(offsets) if buckets <= BROADCAST_BUCKETS else offsets, "_bucket")
-    return placed.select("record.*", (F.col("_before") + F.col("_at")).alias("_position"))
+    return placed.select("record.*", (F.col("_before") + F.col("_at")).alias(position))
 
 
 def sharded(records: DataFrame, size: F.Column, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """``records`` with ``_shard`` and ``_slot``: shards differ by one row at most, and the
-    slots of each run from 0 without gaps."""
-    place = F.col("_position")
-    return shuffled(records, size, seed).withColumns({"_shard": F.pmod(place, F.lit(shards)).cast("int"), "_slot": F.floor(place / shards).cast("long")}).drop("_position")
+    slots of each run from 0 without gaps.  Columns of ``records`` with one of these names are replaced."""
+    position = unused_name(records, "_position")
+    place = F.col(position)
+    return shuffled(records, size, seed, position=position).withColumns({"_shard": F.pmod(place, F.lit(shards)).cast("int"), "_slot": F.floor(place / shards).cast("long")}).drop(position)
 
 
 def write_shards(records: DataFrame, size: F.Column, path: str, shards: int = SHARDS, seed: int = SEED) -> None:

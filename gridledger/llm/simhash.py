@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .._shipping import ship_by_value
 from .components import connected_components
-from .storage import read_table, staged
+from .storage import read_table, staged, unused_name
 
 ship_by_value(__name__)
 
@@ -126,8 +126,9 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: one of smallest id, or any if none has an id."""
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids may be missing or repeated
-    groups = near_duplicate_groups(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "row")
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()))  # ids may be missing or repeated
+    groups = near_duplicate_groups(rows, id_column=row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row)
+    first = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col(f"first.{row}").alias(row)), row, "left_semi").select(*(f"`{c}`" for c in docs.columns))

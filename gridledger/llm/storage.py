@@ -11,6 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """``spark.checkpoint.dir``; where it is unset, the session's warehouse, which is
     shared by all executors as well."""

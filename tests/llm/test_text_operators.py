@@ -257,6 +257,19 @@ def test_roles_without_markers(spark):
     assert chat.canonical_turns(chats.limit(0), chat.fit(labelled)).count() == 0
 
 
+def test_columns_of_the_user_stay(spark, documents):
+    names = ["_text", "text_key", "_row", "row", "_copy", "copy", "lines", "_of", "whole", "runs", "_position", "_bucket", "stays", "a.b"]
+    docs = documents([(1, "one\ntwo"), (2, "one\nthree"), (3, prose(60, 90))]).select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    benchmark = spark.createDataFrame([(1, "four")], "item_id long, text string")
+    stages = [
+        lambda d: decontamination.without_contaminated(d, benchmark), simhash.keep_one_per_group, line_dedup.without_repeated_lines,
+        repeats.without_repeats, lambda d: sharding.sharded(d, F.lit(1), 2),
+    ]
+    for stage in stages:
+        rows = stage(docs).collect()
+        assert sorted(r.doc_id for r in rows) == [1, 2, 3] and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_empty_tables(documents):
     none = documents([(1, "a")]).limit(0)
     assert bpe.encode_and_decode(none, bpe.tokenizer_path()).count() == 0
