@@ -84,9 +84,10 @@ def _search(codes: Codes, ids, vectors, query_ids, queries):
             count = sizes[s][at]
             found[order[s][np.repeat(starts[s][at] - np.cumsum(count) + count, count) + np.arange(count.sum())]] = True
         found &= ids != query_id
-        apart = np.bitwise_count(own ^ code).sum(1, dtype=np.int32)
-        rows = np.flatnonzero(found & (apart <= codes.radius))
+        rows = np.flatnonzero(found)
+        rows = rows[np.bitwise_count(own[rows] ^ code).sum(1, dtype=np.int32) <= codes.radius]
         if len(rows) < NEAREST:  # too few within the radius: widen it for this query
+            apart = np.bitwise_count(own ^ code).sum(1, dtype=np.int32)
             others = np.flatnonzero(ids != query_id)
             rows = others[apart[others] <= np.partition(apart[others], min(NEAREST, len(others)) - 1)[min(NEAREST, len(others)) - 1]] if len(others) else others
         score = np.sqrt(((vectors[rows] - query) ** 2).sum(1))
@@ -100,6 +101,13 @@ def _unpacked(batch: dict) -> tuple[np.ndarray, np.ndarray]:
     return ids, vectors.reshape(len(ids), -1)
 
 
+def _once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeated rows would take up the places of other neighbours."""
+    rows = np.column_stack([ids.view(np.float64), vectors])
+    first = np.unique(rows.view(f"V{rows.shape[1] * 8}").ravel(), return_index=True)[1]
+    return ids[first], vectors[first]
+
+
 def _packed(vectors: DataFrame, rows: int) -> DataFrame:
     """Blocks of up to ``rows`` vectors: ``(ids, vectors)`` as packed numbers."""
 
@@ -127,25 +135,30 @@ def nearest(vectors: DataFrame, queries: F.Column) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the nearest rows of ``vectors(vec_id, embedding)`` for
     each row that fulfils ``queries``, by Euclidean distance, ties to the smaller id.
 
-    Null, zero and non-finite vectors take no part; a query never finds its own id.  Where
-    fewer candidates exist, all are returned.
+    Null, zero and non-finite vectors take no part; a query never finds its own id, and
+    repeated rows count once.  Where fewer candidates exist, all are returned.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
-    drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
+    total = usable.count()
+    # Tasks send only rows of small hashes, about twice the sample in all, however many tasks there are.
+    hashed, largest = F.xxhash64("vec_id"), min((1 << 63) - 1, (1 << 65) * SAMPLE // max(1, total) - (1 << 63))
+    drawn = usable.where(hashed <= largest).orderBy(hashed, "vec_id").limit(SAMPLE).collect()
+    if len(drawn) < 2:  # very few different ids
+        drawn = usable.limit(SAMPLE).collect()
     schema = "query_id long, rank int, vec_id long, score double"
     if len(drawn) < 2:
         return spark.createDataFrame([], schema)
     codes = Codes(np.array([r["embedding"] for r in drawn], np.float64))
     wanted = usable.where(queries)
     # Each task compares one full block of vectors with one of queries, however the input was split.
-    blocks, query_blocks = (max(1, ceil(f.count() / n)) for f, n in ((usable, BLOCK), (wanted, QUERY_BLOCK)))
+    blocks, query_blocks = (max(1, ceil(rows / n)) for rows, n in ((total, BLOCK), (wanted.count(), QUERY_BLOCK)))
     asked = _packed(wanted.repartition(query_blocks), QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, own = _unpacked({"ids": [row["ids"]], "vectors": [row["vectors"]]})
+                ids, own = _once(*_unpacked({"ids": [row["ids"]], "vectors": [row["vectors"]]}))
                 query_ids, wanted = _unpacked({"ids": [row["query_ids"]], "vectors": [row["queries"]]})
                 rows = list(_search(codes, ids, own, query_ids.tolist(), wanted))
                 columns = list(zip(*rows)) or [[], [], []]

@@ -223,6 +223,13 @@ def test_neighbours_reach_nine_in_ten(spark):
     assert set(got) == set(range(0, 600, 50)) and found >= 0.9 * 120
 
 
+def test_neighbours_among_few_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE", 20)
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in (1, 2, 4)] * 100, "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(frame, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in rows] == [(1, 1, 2, 1.0), (1, 2, 4, 3.0)]
+
+
 def test_toxic_words_are_learned(spark, documents):
     # "grubnak" and "vexolurt" are invented insults.
     texts = [(i, prose(i, 60) + (" grubnak " + prose(i + 900, 3) + " vexolurt " + prose(i + 500, 9) if i % 4 == 0 else "")) for i in range(400)]
