@@ -249,7 +249,32 @@ def test_word_counts_and_held_out_perplexity(documents):
         assert (r.n_tokens, r.train_tokens) == (len(tokens[r.doc_id]), total) and r.base_score == pytest.approx(base)
         assert r.n_known == sum(w in counts for w in tokens[r.doc_id])
     held_out = [r for r in rows if r.held_out and r.doc_id < 60]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    # The base gives every unknown word the share of one.  Divided among them, it is a distribution like the model.
+    unknown = [w for r in held_out for w in tokens[r.doc_id] if w not in counts]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) - len(unknown) * math.log10(len(set(unknown)))
+
+
+def test_word_order_matters(documents):
+    texts = {i: prose(i % 41, 80) for i in range(200)}
+    mixed = {i + 1000: " ".join(sorted(t.split(), key=lambda w: random.Random(f"{i} {w}").random())) for i, t in texts.items()}
+    rows = language_model.score_texts(documents([*texts.items(), *mixed.items()]), (F.col("doc_id") % 5 == 1) | (F.col("doc_id") >= 1000)).collect()
+    scores = {r.doc_id: r.score for r in rows if r.held_out}
+    assert all(scores[i] > scores[i + 1000] + 20 for i in texts if i % 5 == 1)
+
+
+def test_probabilities_add_up_to_one(documents):
+    # All texts of no word or one, over the known words and many unknown ones, are only some of all texts.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    learned = [(i, t) for i, t in enumerate(["ab", "cd", "ab", "", "zz", "ab"] * 50)]
+    asked = [(1000 + i, t) for i, t in enumerate(["", *letters, *(a + b for a in letters for b in letters)])]
+    rows = language_model.score_texts(documents([*learned, *asked]), F.col("doc_id") >= 1000).collect()
+    total = sum(10**r.score for r in rows if r.held_out)
+    assert 0.9 < total < 1.0001
+
+
+def test_very_long_unknown_words_have_a_score(documents):
+    rows = language_model.score_texts(documents([(1, "a b"), (2, "x" * 300_000), (3, "a b")]), F.col("doc_id") == 2).collect()
+    assert all(math.isfinite(r.score) for r in rows) and min(rows, key=lambda r: r.score).doc_id == 2
 
 
 def test_roles_without_markers(spark):
@@ -292,6 +317,6 @@ def test_scores_of_long_texts_do_not_depend_on_arrow_batches(spark, documents, m
     before, counts = spark.conf.get(name), []
     for limit in ("20000", "64m"):
         spark.conf.set(name, limit)
-        counts.append({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()})
+        counts.append({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 4)) for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()})
     spark.conf.set(name, before)
     assert counts[0] == counts[1] and len(counts[0]) > 150
