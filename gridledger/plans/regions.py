@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import new_run_dir
 from ..spec import TableSpec
-from .warehouse import Warehouse, warehouse_for
+from .warehouse import DEFAULT_THREADS, Warehouse, warehouse_for
 
 UNIT_KEY, STATE = "EinheitMastrNummer", "_state"
 #: Tables of codes, which every set holds in full.
@@ -38,7 +38,7 @@ def _holds_units(spec: TableSpec) -> bool:
     return spec.primary_key == UNIT_KEY and "Bundesland" in spec.field_names
 
 
-def split_by_state(wh: Warehouse, path: str, threads: int = 8) -> DataFrame:
+def split_by_state(wh: Warehouse, path: str, threads: int = DEFAULT_THREADS) -> DataFrame:
     """Write ``path/<table>/_state=<n>`` for every table and state that has units, also where no rows
     belong there.  Units without a state are in no set.  Returns ``Bundesland, table, rows``."""
     spark = wh.spark
@@ -67,7 +67,7 @@ def split_by_state(wh: Warehouse, path: str, threads: int = 8) -> DataFrame:
             return rows.select("*", F.explode(F.array(*(F.lit(s).cast("smallint") for s in states))).alias(STATE))
         if spec.element == CHANGES:
             return belonging(rows, UNIT_KEY, links.where("own and number is not null").select(STATE, "number"))
-        if spec.element == "Netz":
+        if spec.element == "Netz" and spec.primary_key:
             points = belonging(wh.table("Netzanschlusspunkt"), NAMED_BY["Netzanschlusspunkt"], named)
             return belonging(rows, spec.primary_key, points.select(STATE, F.col("NetzMaStRNummer").cast("string").alias("number")).distinct())
         column = NAMED_BY.get(spec.element, spec.primary_key)
