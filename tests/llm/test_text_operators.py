@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gridledger.llm import bpe, chat, decontamination, language_model, line_dedup, neighbours, repeats, sharding, simhash, toxicity
+from gridledger.llm import bpe, chat, decontamination, language_model, line_dedup, neighbours, repeats, sharding, simhash, storage, toxicity
 
 ODD = [(90, None), (91, ""), (92, " \n\t"), (93, "one"), (93, "one"), (94, "x" * 3000)]
 
@@ -83,6 +84,21 @@ def test_repeated_strings_equal_brute_force(documents):
     assert got == expected
 
 
+def test_staging_leaves_no_shuffle_on_disk(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = blocks.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(storage.SHUFFLE_CLEANUP, None)
+    rows = storage.staged(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):  # Spark removes them in the background
+        if left := shuffled() - before:
+            time.sleep(0.2)
+    assert not left and rows.count() == 7 and spark.conf.get(storage.SHUFFLE_CLEANUP, None) == setting
+
+
 def test_benchmark_passages_with_edits(spark, documents):
     items = [prose(20, 40), prose(21, 30)]
     edited = items[0][:50] + "#" + items[0][52:]
