@@ -7,6 +7,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -336,3 +337,10 @@ def test_scores_of_long_texts_do_not_depend_on_arrow_batches(spark, documents, m
         counts.append({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 4)) for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()})
     spark.conf.set(name, before)
     assert counts[0] == counts[1] and len(counts[0]) > 150
+
+
+def test_tokens_are_split_like_bytes():
+    texts = [None, "", " ", "a", " A  b ", "x\x1cY\x85z \u00a0q", "\t\x0b\x0cÄÉ a\r\n", "\x00 \x00"]
+    words, index, sizes = language_model._tokens(pa.chunked_array([texts[:3], texts[3:]], pa.string()))
+    expected = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert [words[i].as_py() for i in index] == sum(expected, []) and list(sizes) == list(map(len, expected))
