@@ -5,6 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from gridledger.operators.validate import typed_field_values
+from gridledger.spec import FieldSpec, Registry, TableSpec
 from gridledger.functions.casts import convert
 
 
@@ -64,3 +66,13 @@ def test_final_line_break_does_not_convert(spark):
     row = spark.createDataFrame([("5\n", "2020-01-02\n", "9.5\n")], "i string, d string, f string")
     got = row.select(convert("i", "int").alias("i"), convert("d", "date").alias("d"), convert("f", "float").alias("f")).first()
     assert tuple(got) == (None, None, None)
+
+
+def test_types_of_values_are_looked_up_by_hash(spark):
+    fields = tuple(FieldSpec(f"f{i}", ("int", "string", "byte")[i % 3]) for i in range(60))
+    registry = Registry((TableSpec("As", "A", fields), TableSpec("Bs", "B", (FieldSpec("f0", "string"), FieldSpec("f1", "short")))))
+    rows = [(t, "x", None, "m", 0, 1, True, t, {"f0": "1", "f1": "2", "f2": "3", "other": "4", "f3": None}) for t in ("A", "B")]
+    schema = "table string, archive string, export_date date, member string, member_ord long, row long, member_ok boolean, tag string, fields map<string,string>"
+    values = typed_field_values(spark.createDataFrame(rows, schema), registry, ("byte", "short", "int"))
+    assert sorted((r.table, r.field, r.value, r.xsd) for r in values.collect()) == [("A", "f0", "1", "int"), ("A", "f2", "3", "byte"), ("B", "f1", "2", "short")]
+    assert "INSET" in values._jdf.queryExecution().optimizedPlan().toString()
