@@ -7,7 +7,9 @@ import json
 import os
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -18,6 +20,8 @@ ship_by_value(__name__)
 
 #: Encoded pieces of text that a task keeps for reuse.
 KEPT_PIECES = 400_000
+#: Bytes of text that are encoded at once.
+BLOCK_BYTES = 1 << 20
 
 
 def byte_symbols() -> dict[int, str]:
@@ -148,16 +152,21 @@ class PrefixEncoder:
         counts, ids, decoded = zip(*parts)
         return sum(counts), " ".join(ids), " ".join(decoded)
 
-    def encode_texts(self, texts: list[bytes]) -> list[tuple[int, str, str]]:
+    def encode_texts(self, texts: pa.StringArray) -> tuple[pa.Array, pa.Array, pa.Array]:
         """For each text: the number of tokens, their ids and the decoded text."""
-        split = [t.split() for t in texts]
-        new = self._encode_pieces({p for pieces in split for p in pieces}.difference(self.kept))
-        known = self.kept
+        split = pc.ascii_split_whitespace(texts)
+        pieces = split.flatten().dictionary_encode()
+        distinct, known = pieces.dictionary.cast(pa.binary()).to_pylist(), self.kept
+        new = self._encode_pieces({p for p in distinct if p not in known})
+        counts, ids, decoded = zip(*(new.get(p) or known[p] for p in distinct))
         if len(known) + len(new) <= KEPT_PIECES:
             known |= new
-        else:
-            known = known | new
-        return [self._joined([known[p] for p in pieces]) for pieces in split]
+        index, starts = pieces.indices.to_numpy(), split.offsets.to_numpy()
+        tokens = np.array(counts)[index]
+        own = tokens > 0
+        places = pa.array(np.append(0, np.cumsum(own))[starts], pa.int32())
+        joined = (pc.binary_join(pa.ListArray.from_arrays(places, pa.array(c, pa.string()).take(pa.array(index[own]))), " ") for c in (ids, decoded))
+        return pa.array(np.diff(np.append(0, np.cumsum(tokens))[starts]), pa.int64()), *joined
 
 
 ENCODED = "n_tokens long, ids string, decoded string"
@@ -166,22 +175,22 @@ ENCODED = "n_tokens long, ids string, decoded string"
 def _encoder_scan(encoder: PrefixEncoder, finish, columns: list[str]):
     def scan(batches):
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).cast(pa.binary())
-            for at in range(0, len(texts), 2048):
-                rows = encoder.encode_texts([t.as_py() or b"" for t in texts[at : at + 2048]])
-                own = [pa.array(c, t) for c, t in zip(zip(*map(finish, rows)), (pa.int64(), pa.string(), pa.string()))]
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, 2048) for c in batch.columns[:-1]), *own], columns)
+            texts = batch.column(batch.num_columns - 1).fill_null("")
+            block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+            starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+            for at, end in zip(starts, [*starts[1:], len(texts)]):
+                n, ids, decoded = encoder.encode_texts(texts[at:end])
+                yield pa.RecordBatch.from_arrays([*(c[at:end] for c in batch.columns[:-1]), n, finish(ids), finish(decoded)], columns)
 
     return scan
 
 
-def _as_is(row):
-    return row
+def _as_is(texts):
+    return texts
 
 
-def _digests(row):
-    n, ids, decoded = row
-    return n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+def _digests(texts):
+    return pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in texts], pa.string())
 
 
 def _run(docs: DataFrame, tokenizer_file: str, finish, schema: str) -> DataFrame:

@@ -37,6 +37,21 @@ def test_byte_pair_encoding_equals_the_library(documents):
     assert got == expected
 
 
+def test_encoding_takes_little_memory_beside_the_texts():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    with open(bpe.tokenizer_path(), encoding="utf-8") as f:
+        encoder = bpe.PrefixEncoder(f.read())
+    texts = pa.RecordBatch.from_pydict({"text": [prose(n % 7, 50) + " it" * 5000 for n in range(300)]})
+    tracemalloc.start()
+    tokens = sum(sum(b.column("n_tokens").to_pylist()) for b in bpe._encoder_scan(encoder, bpe._as_is, ["n_tokens", "ids", "decoded"])(iter([texts])))
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+    assert tokens > 300 * 5050
+
+
 def test_simhash_groups_equal_all_pairs(documents):
     base = prose(2, 400).split()
     copies = [(i, " ".join(base[: i * 5] + ["changed"] + base[i * 5 + 1 :])) for i in range(30)]
