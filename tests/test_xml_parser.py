@@ -6,12 +6,15 @@ import tracemalloc
 import uuid
 import zlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridledger.plans.warehouse import load_warehouse
 from gridledger.session import work_root
-from gridledger.sources.xmlscan import CHUNK, document_parts, document_problem, parse_member, scan_document, unpacked
+from gridledger.sources.members import loadable_members
+from gridledger.sources.xmlscan import CHUNK, document_parts, document_problem, parse_member, scan_document, scan_members, unpacked
 from gridledger.spec import FieldSpec, Registry, TableSpec
 
 TYPES = {"Id": "int", "Name": "string", "Ok": "boolean", "Day": "date", "Code": "byte"}
@@ -151,3 +154,28 @@ def test_a_member_split_over_tasks_gives_the_same_rows(spark):
 
     whole, split = load(1 << 30), load(10_000)
     assert split[:2] == whole[:2] and whole[2] == {0} and len(split[2]) > 5
+
+
+def test_members_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
+    # Made-up members; pyarrow writes them as a single row group.
+    registry = Registry((TableSpec("Items", "Item", (FieldSpec("Id", "int"),), "Id", 1),))
+    docs = [f"<Items><Item><Id>{i}</Id></Item></Items>".encode() for i in range(64)]
+    members = [
+        {"archive": "e.zip", "export_date": dt.date(2024, 1, 6), "member_ord": i, "member": f"Items_{i}.xml", "size": len(d), "content": d}
+        for i, d in enumerate(docs)
+    ]
+    pq.write_table(pa.Table.from_pylist(members), tmp_path / "members.parquet")
+    small = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        read = spark.read.parquet(str(tmp_path / "members.parquet"))
+        assert read.rdd.getNumPartitions() >= 4  # of which one holds all rows
+        rows = scan_members(loadable_members(read, registry), registry, min_partitions=4).where("row IS NOT NULL")
+        found = rows.select(F.col("fields")["Id"].cast("int").alias("id"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.id for r in found) == list(range(64))
+    assert len({r.task for r in found}) == 4
