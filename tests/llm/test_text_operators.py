@@ -100,6 +100,14 @@ def test_repeated_strings_equal_brute_force(documents):
     assert got == expected
 
 
+def test_lines_of_different_length_do_not_repeat(documents):
+    # Made up for the test: each text has a line of dashes of another length, and no 400 bytes occur twice.
+    words = " ".join(map(str, range(100, 140)))
+    texts = [(n, words[:70] + "-" * n + words[-70:]) for n in range(300, 308)]
+    got = {(r.doc_id, bytes(r.kept).decode(), r.n_removed) for r in repeats.without_repeats(documents(texts)).collect()}
+    assert got == {(i, t, 0) for i, t in texts}
+
+
 def test_staging_leaves_no_shuffle_on_disk(spark):
     blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
